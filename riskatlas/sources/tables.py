@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,22 +143,26 @@ def read_crime_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "crime_reports")
 
 
-def type_wide_counts(raw: DataFrame, measures: tuple[str, ...] = WIDE_MEASURES) -> DataFrame:
-    """Type the raw wide upload: year as int and each measure as bigint, names untouched.
+def typed_wide_columns(measures: tuple[str, ...] = WIDE_MEASURES) -> list[Column]:
+    """The typed projection of a wide upload: names untouched, year int, measures bigint.
 
     A cell counts only when, stripped, it is one or more ASCII digits; every
-    other cell (NULL, empty, 'NA', '-', '1,204', '20l0') becomes NULL. A missing
-    measure column is an error here, not a zero.
+    other cell (NULL, empty, 'NA', '-', '1,204', '20l0') becomes NULL.
     """
-    missing = [m for m in ("state_ut", "district", "year", *measures) if m not in raw.columns]
-    if missing:
-        raise ValueError(f"wide counts lack columns: {', '.join(missing)}")
-    return raw.select(
+    return [
         F.col("state_ut"),
         F.col("district"),
         digits_to_int("year", "int").alias("year"),
         *[digits_to_int(m, "bigint").alias(m) for m in measures],
-    )
+    ]
+
+
+def type_wide_counts(raw: DataFrame, measures: tuple[str, ...] = WIDE_MEASURES) -> DataFrame:
+    """Type the raw wide upload; a missing measure column is an error here, not a zero."""
+    missing = [m for m in ("state_ut", "district", "year", *measures) if m not in raw.columns]
+    if missing:
+        raise ValueError(f"wide counts lack columns: {', '.join(missing)}")
+    return raw.select(*typed_wide_columns(measures))
 
 
 def read_typed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
