@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 from collections import Counter
 
@@ -63,3 +65,11 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 def diff(spark_rows: list[tuple], sql_rows: list[tuple]) -> tuple[Counter, Counter]:
     a, b = Counter(spark_rows), Counter(sql_rows)
     return a - b, b - a
+
+
+def physical_plan(df) -> str:
+    """The formatted physical plan of df, as printed by explain()."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
