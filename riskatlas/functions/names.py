@@ -32,10 +32,13 @@ UNIT_ALIASES: tuple[tuple[tuple[str, ...], str], ...] = (
     (("STF",), "S.T.F."),
 )
 
-# Characters that count as white space when stripping: Unicode white space
-# plus the ASCII separators U+001C-U+001F, which Python's str.strip also removes.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)\A{_WS}+|{_WS}+\z"
+# Characters removed around names and labels: every character Python's
+# str.isspace() treats as white space (Unicode White_Space plus U+001C-U+001F).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +47,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (tabs, no-break spaces, ...)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -101,11 +101,9 @@ def pivot_present_categories(
     Which categories occur is data-dependent, so this runs one small aggregate
     to find them; the result is the input of conform_features.
     """
-    rows = dedupe_reports(reports).select(canonical_category("crime_type").alias("category"))
-    present = {
-        r["category"]
-        for r in rows.filter(F.col("category").isin(list(categories))).select("category").distinct().collect()
-    }
+    # Copies never add a category, so the probe needs no resend dedupe.
+    labels = reports.select("crime_type").distinct().select(canonical_category("crime_type").alias("category"))
+    present = {r["category"] for r in labels.filter(F.col("category").isin(list(categories))).distinct().collect()}
     kept = [c for c in categories if c in present]
     return pivot_long_to_wide(reports, kept)
 

@@ -10,6 +10,7 @@ final sort.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,25 +119,28 @@ def run_guarded(spark: SparkSession, text: str, cap: int = 50) -> tuple[str, int
     return "ok", len(records), records
 
 
-def guarded_select(saved: DataFrame, cap: int = 50) -> DataFrame:
+def guarded_select(saved: DataFrame, cap: int = 50, concurrency: int = 8) -> DataFrame:
     """Run each saved text through the guard against the registered views.
 
     The guard is evaluated in Spark over the saved texts; each distinct
     accepted text then runs once, capped, and its answer is shared by every id
-    that holds the same text.
+    that holds the same text. Accepted texts run concurrently from a few
+    driver threads, so their small jobs share the cluster instead of queueing.
     """
     spark = saved.sparkSession
     accepted = F.upper(strip_space(F.col("query_text"))).startswith("SELECT")
     texts = saved.select("query_id", "query_text", F.coalesce(accepted, F.lit(False)).alias("ok")).collect()
+    to_run = sorted({r["query_text"] for r in texts if r["ok"]})
     answers: dict[str, tuple[str, int | None, list[str] | None]] = {}
+    if to_run:
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(to_run)))) as pool:
+            for text, answer in zip(to_run, pool.map(lambda t: run_guarded(spark, t, cap), to_run)):
+                answers[text] = answer
     out = []
     for r in texts:
-        text = r["query_text"]
         if not r["ok"]:
             out.append((r["query_id"], "refused", None, None))
-            continue
-        if text not in answers:
-            answers[text] = run_guarded(spark, text, cap)
-        status, n, records = answers[text]
-        out.append((r["query_id"], status, n, records))
+        else:
+            status, n, records = answers[r["query_text"]]
+            out.append((r["query_id"], status, n, records))
     return spark.createDataFrame(out, GUARDED_SCHEMA)

@@ -160,17 +160,20 @@ def fit_kmeans(
     tol: float = 1e-4,
     column: str = "scaled",
     keys: Sequence[str] = profile.KEYS,
-    partitions: int | None = None,
+    rows: int | None = None,
+    rows_per_partition: int = 200_000,
 ) -> tuple[dict[int, list[float]], int]:
     """Fit MLlib k-means (k-means|| init, Euclidean) and return (centres, iterations run).
 
     The seed alone does not make k-means repeatable: initialisation samples
     per partition. The input is therefore hash-partitioned by entity key into
-    a fixed number of partitions and sorted inside each, so the same matrix
-    gives the same model on any cluster size.
+    a number of partitions that depends only on the row count, and sorted
+    inside each, so the same matrix gives the same model on any cluster.
+    Each of the up to max_iter passes is one small job, so a matrix of a few
+    thousand entities stays in one partition.
     """
-    spark = scaled.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = rows if rows is not None else scaled.count()
+    n_parts = max(1, -(-int(n_rows) // rows_per_partition))
     distinct_points = scaled.select(column).distinct().limit(k).count()
     if distinct_points < k:
         raise TieringError(f"k-means needs at least {k} distinct points, found {distinct_points}")
@@ -281,7 +284,9 @@ def train(
     check_features(matrix, cols)
     stats = fit_scaler(matrix, cols, labels)
     scaled = standardize(matrix, stats, keys)
-    centers, iterations = fit_kmeans(scaled, k=k, seed=seed, max_iter=max_iter, tol=tol, keys=keys)
+    centers, iterations = fit_kmeans(
+        scaled, k=k, seed=seed, max_iter=max_iter, tol=tol, keys=keys, rows=stats.n_rows
+    )
     levels = level_mapping(centers_frame(matrix.sparkSession, centers), tier_labels)
     bundle = ModelBundle(scaler=stats, centers=centers, levels=levels)
     return TrainResult(score_with_model(matrix, bundle, keys), bundle, stats.n_rows, iterations)

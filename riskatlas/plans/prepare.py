@@ -112,7 +112,7 @@ def build_feature_matrix_wide(spark: SparkSession, tables_dir: str, target: str
 def write_feature_matrix(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite a stored copy of the matrix; writing twice still leaves one copy."""
     target = target or tables.output_path(spark, "feature_matrix_copy", fresh=True)
-    matrix = feature_matrix(spark, tables_dir)
+    matrix = tables.materialize(feature_matrix(spark, tables_dir))
     write_matrix(matrix, target)
     return write_matrix(matrix, target)
 

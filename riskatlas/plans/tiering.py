@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas import profile
 from riskatlas.functions.values import join_key, split_key
 from riskatlas.operators import tiering as tier
 from riskatlas.plans.prepare import feature_matrix
@@ -34,20 +33,17 @@ def scaler_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matrix = feature_matrix(spark, tables_dir)
+    matrix = tables.materialize(feature_matrix(spark, tables_dir))
     return tier.standardize(matrix, tier.fit_scaler(matrix))
 
 
 def kmeans_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means (k=3, seed 42) on z-scores; each entity with its cluster and that cluster's centre."""
-    matrix = feature_matrix(spark, tables_dir).persist()
-    try:
-        stats = tier.fit_scaler(matrix)
-        centers, _ = tier.fit_kmeans(tier.standardize(matrix, stats))
-    finally:
-        matrix.unpersist()
+    matrix = tables.materialize(feature_matrix(spark, tables_dir))
+    stats = tier.fit_scaler(matrix)
+    centers, _ = tier.fit_kmeans(tier.standardize(matrix, stats), rows=stats.n_rows)
     bundle = tier.ModelBundle(scaler=stats, centers=centers)
-    assigned = tier.assign_clusters(feature_matrix(spark, tables_dir), bundle)
+    assigned = tier.assign_clusters(matrix, bundle)
     lookup = F.create_map(
         *[x for i, c in sorted(centers.items()) for x in (F.lit(i), F.array(*[F.lit(float(v)) for v in c]))]
     )
@@ -91,20 +87,16 @@ def train_risk_tiers(spark: SparkSession, tables_dir: str, target: str | None =
 def train_and_save(matrix: DataFrame, target: str) -> DataFrame:
     """Fit tiers, save bundle and profile under target, and return the tiers read back."""
     spark = matrix.sparkSession
-    matrix = matrix.persist()
-    try:
-        result = tier.train(matrix)
-        bundle_io.save_bundle(spark, result.bundle, f"{target}/bundle")
-        tiers = result.tiers.select("region", "unit", "cluster_id", "risk_level")
-        tiers.write.mode("overwrite").parquet(f"{target}/tiers")
-        entries = tiers.select(
-            join_key("region", "unit").alias("profile_key"), "risk_level", "cluster_id"
-        )
-        write_profile(entries, f"{target}/profile")
-    finally:
-        matrix.unpersist()
+    matrix = tables.materialize(matrix)
+    result = tier.train(matrix)
+    bundle_io.save_bundle(spark, result.bundle, f"{target}/bundle")
+    tiers = result.tiers.select("region", "unit", "cluster_id", "risk_level")
+    tiers.write.mode("overwrite").parquet(f"{target}/tiers")
+    tiers = spark.read.schema(tiers.schema).parquet(f"{target}/tiers")
+    entries = tiers.select(join_key("region", "unit").alias("profile_key"), "risk_level", "cluster_id")
+    write_profile(entries, f"{target}/profile")
     log.info("trained risk tiers on %d entities in %d iterations", result.n_entities, result.iterations)
-    return spark.read.parquet(f"{target}/tiers")
+    return tiers
 
 
 def write_risk_profile(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

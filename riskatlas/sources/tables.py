@@ -139,8 +139,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
 
 
 def read_crime_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw category submissions, with the declared schema."""
-    return read_table(spark, tables_dir, "crime_reports")
+    """Raw category submissions, with the declared schema, spread over the cluster.
+
+    A table stored as a few large row groups scans in as many tasks as it has
+    row groups. When the scan has fewer partitions than the session can run
+    at once, the rows are hash-partitioned by report_id right after the scan:
+    that is the partitioning the resend dedupe needs anyway, so the dedupe
+    adds no second shuffle. A table already split into enough parts (the
+    normal case for large inputs) is left as it is.
+    """
+    return spread_by(read_table(spark, tables_dir, "crime_reports"), "report_id")
+
+
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition df by key only when its scan is narrower than the session's parallelism."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(max(parallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
 
 
 def typed_wide_columns(measures: tuple[str, ...] = WIDE_MEASURES) -> list[Column]:
