@@ -16,19 +16,17 @@ submissions, so large deployments should run it on the RocksDB state store.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskatlas import profile
 from riskatlas.functions.names import canonical_category, canonical_region, canonical_unit
 from riskatlas.operators.ingest import REPORT_COLUMNS, report_problem, with_outcome
 from riskatlas.operators.prepare import drop_subtotal_rows
+from riskatlas.sources import tables
 from riskatlas.sources.tables import CRIME_REPORTS_SCHEMA
 
 DAY_MICROS = 86_400_000_000
@@ -165,34 +163,95 @@ ALERT_SCHEMA = T.StructType(
     ]
 )
 
-ALERT_STATE = T.StructType([T.StructField("total", T.LongType()), T.StructField("alerted", T.BooleanType())])
-
-
-def _alert_once(bound: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, alerted = state.get if state.exists else (0, False)
-        frames = [b for b in batches if len(b)]
-        if alerted or not frames:
-            if not state.exists:
-                state.update((int(total), bool(alerted)))
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["submitted_at", "report_id"], kind="mergesort")
-        running = int(total) + rows["crime_count"].fillna(0).astype("int64").cumsum()
-        over = running > bound
-        if over.any():
-            i = int(over.to_numpy().argmax())
-            alerted = True
-            yield pd.DataFrame(
-                {
-                    "region": [key[0]],
-                    "unit": [key[1]],
-                    "crossed_at": [rows["submitted_at"].iloc[i]],
-                    "total_at_crossing": [int(running.iloc[i])],
-                }
+_ENTITY_STATE = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("alerted", T.BooleanType()),
+    ]
+)
+
+
+def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """Entity totals as of the last batch before batch_id (empty before the first)."""
+    try:
+        stored = spark.read.parquet(state)
+    except AnalysisException:
+        return spark.createDataFrame([], _ENTITY_STATE)
+    last = stored.filter(F.col("batch") < F.lit(batch_id)).agg(F.max("batch").alias("b")).first()["b"]
+    if last is None:
+        return spark.createDataFrame([], _ENTITY_STATE)
+    return stored.filter(F.col("batch") == F.lit(last)).select("region", "unit", "total", "alerted")
+
+
+def _alert_writer(target: str, state: str, bound: int, bucket_seconds: int):
+    """foreachBatch body: find first crossings in this batch and advance the entity totals.
+
+    1. Pre-aggregate the batch per entity and time bucket (map-side combine,
+       so a hot entity costs one row per bucket and task).
+    2. Prefix sums over each entity's buckets, on top of its stored total,
+       bound where the total can first exceed the bound: from the first
+       bucket whose positive counts could lift it over, to the first bucket
+       that ends over it (counts may be negative, so a total can cross and
+       fall back inside one bucket).
+    3. Only the rows of those buckets are ordered by (submitted_at, report_id)
+       to find the crossing row.
+    Outputs and the new state are written under batch=<id>, so a replayed
+    batch reads the same previous state and replaces its own output.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("bucket", F.floor(F.unix_seconds("submitted_at") / F.lit(bucket_seconds)))
+        rows = rows.withColumn("c", F.coalesce(F.col("crime_count"), F.lit(0)))
+        prior = _previous_state(spark, state, batch_id)
+        buckets = rows.groupBy("region", "unit", "bucket").agg(
+            F.sum("c").alias("s"), F.sum(F.greatest(F.col("c"), F.lit(0))).alias("pos")
+        )
+        in_order = Window.partitionBy("region", "unit").orderBy("bucket")
+        earlier = F.sum("s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        base = F.coalesce(F.col("total"), F.lit(0))
+        ranged = buckets.join(prior.filter(~F.col("alerted")), ["region", "unit"], "left_outer").join(
+            prior.filter(F.col("alerted")).select("region", "unit"), ["region", "unit"], "left_anti"
+        ).select(
+            "region", "unit", "bucket", "s", "pos", (base + F.coalesce(earlier, F.lit(0))).alias("before")
+        )
+        # A bucket can hold the crossing only if its positive counts could lift the total over
+        # the bound; the first bucket that ends over the bound surely holds one.
+        candidates = ranged.filter(F.col("before") + F.col("pos") > bound)
+        sure = ranged.filter(F.col("before") + F.col("s") > bound).groupBy("region", "unit").agg(
+            F.min("bucket").alias("sure")
+        )
+        candidates = candidates.join(sure, ["region", "unit"], "left").filter(
+            F.col("sure").isNull() | (F.col("bucket") <= F.col("sure"))
+        ).select("region", "unit", "bucket", "before")
+        hit = rows.join(candidates, ["region", "unit", "bucket"], "inner")
+        in_bucket = Window.partitionBy("region", "unit", "bucket").orderBy("submitted_at", "report_id")
+        hit = hit.withColumn("run", F.col("before") + F.sum("c").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        first = hit.filter(F.col("run") > bound).groupBy("region", "unit").agg(
+            F.min_by(F.struct("submitted_at", "run"), F.struct("submitted_at", "report_id")).alias("y")
+        )
+        found = tables.materialize(
+            first.select(
+                "region",
+                "unit",
+                F.col("y.submitted_at").alias("crossed_at"),
+                F.col("y.run").cast("bigint").alias("total_at_crossing"),
             )
-        state.update((int(running.iloc[-1]), bool(alerted)))
+        )
+        _batch_writer(target)(found, batch_id)
+        sums = rows.groupBy("region", "unit").agg(F.sum("c").alias("s"))
+        now = found.select("region", "unit", F.lit(True).alias("now_alerted"))
+        new_state = prior.join(sums, ["region", "unit"], "full_outer").join(now, ["region", "unit"], "left").select(
+            "region",
+            "unit",
+            (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("s"), F.lit(0))).cast("bigint").alias("total"),
+            (F.coalesce(F.col("alerted"), F.lit(False)) | F.coalesce(F.col("now_alerted"), F.lit(False))).alias("alerted"),
+        )
+        _batch_writer(state)(new_state, batch_id)
 
-    return step
+    return write
 
 
 def start_hotspot_alerts(
@@ -201,12 +260,14 @@ def start_hotspot_alerts(
     checkpoint: str,
     bound: int = profile.HIGH_VOLUME,
     available_now: bool = True,
+    bucket_seconds: int = 60,
 ) -> StreamingQuery:
     """Alert once per merged entity when its running total first exceeds bound.
 
-    Per entity the state is two numbers (running total, alerted). Inside a
-    micro-batch the entity's rows are ordered by (submitted_at, report_id);
-    files land in arrival order, so batches follow submitted_at.
+    Files land in arrival order, so micro-batches follow submitted_at; inside a
+    batch rows are ordered by (submitted_at, report_id). Per-entity totals and
+    alert flags are a small table kept next to the output (one row per
+    entity); no step gathers an entity's rows beyond one time bucket.
     """
     rows = matrix_rule_rows(stream).select(
         canonical_region("state_ut").alias("region"),
@@ -215,10 +276,8 @@ def start_hotspot_alerts(
         "report_id",
         "crime_count",
     )
-    alerts = rows.groupBy("region", "unit").applyInPandasWithState(
-        _alert_once(bound), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(alerts, _batch_writer(target), checkpoint, "append", available_now)
+    write = _alert_writer(target, f"{checkpoint}/entity_totals", bound, bucket_seconds)
+    return _start(rows, write, checkpoint, "append", available_now)
 
 
 def alerts(spark: SparkSession, target: str) -> DataFrame:

@@ -16,8 +16,9 @@ def made_up(spark, wave: int):
     for i in range(12):
         rid = wave * 100 + i
         ts = base + dt.timedelta(hours=i)
+        count = None if i == 5 else (-60 if (wave, i) == (1, 11) else 40 + i)
         rows.append((rid, ts.date(), ts, "MAHARASHTRA" if i % 2 else "Goa", "VEDHRAPUR URBAN" if i % 3 else "North",
-                     2002 + (i % 2), "THEFT" if i % 4 else " burglary", 40 + i if i != 5 else None, None))
+                     2002 + (i % 2), "THEFT" if i % 4 else " burglary", count, None))
     if wave == 2:
         rows += [r for r in made_up_rows_cache[1][:2]]
     made_up_rows_cache[wave] = rows
@@ -86,3 +87,15 @@ def test_hotspot_alerts_brute_force(spark, scratch):
             key = ({"MAHARASHTRA": "Maharashtra", "Goa": "Goa"}[s], d)
             want[key] = (g.loc[i, "submitted_at"].to_pydatetime(), int(hit.iloc[0]))
     assert got == want and len(got) >= 1
+
+
+def test_alert_when_total_crosses_and_falls_back_within_a_bucket(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    t0 = dt.datetime(2006, 5, 1, 9, 0, 0)
+    # Made-up submissions of one unit within one minute: 150 crosses 100, then -100 falls back.
+    rows = [(i + 1, t0.date(), t0 + dt.timedelta(seconds=i), "Goa", "North", 2005, "THEFT", c, None)
+            for i, c in enumerate([150, -100, 30])]
+    land(spark.createDataFrame(rows, CRIME_REPORTS_SCHEMA), landing)
+    streams.start_hotspot_alerts(streams.report_stream(spark, landing), out, ckpt, bound=100).awaitTermination()
+    got = [(r["crossed_at"], r["total_at_crossing"]) for r in streams.alerts(spark, out).collect()]
+    assert got == [(t0, 150)]
