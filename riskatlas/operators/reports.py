@@ -257,3 +257,47 @@ def region_year_trend(rows: DataFrame) -> DataFrame:
     )
     prev = F.lag("total").over(Window.partitionBy("region").orderBy("year"))
     return totals.select("region", "year", "total", (F.col("total") - prev).cast("bigint").alias("change"))
+
+
+def source_reconciliation(
+    long_merged: DataFrame,
+    wide_merged: DataFrame,
+    features: Sequence[str] = profile.FEATURES,
+) -> DataFrame:
+    """Per merged entity, the five-feature totals of the two feeds side by side.
+
+    Both inputs are merged matrices (cleaned keys, aliases summed), one from
+    the long submissions and one from the wide uploads. An entity missing
+    from one feed has total NULL there; difference is long minus wide with a
+    missing side counting 0, and agree says whether both feeds give the same
+    total.
+    """
+    a = long_merged.select("region", "unit", null_safe_sum(list(features)).cast("bigint").alias("long_total"))
+    b = wide_merged.select("region", "unit", null_safe_sum(list(features)).cast("bigint").alias("wide_total"))
+    joined = a.join(b, ["region", "unit"], "full_outer")
+    diff = F.coalesce(F.col("long_total"), F.lit(0)) - F.coalesce(F.col("wide_total"), F.lit(0))
+    return joined.select(
+        "region",
+        "unit",
+        "long_total",
+        "wide_total",
+        diff.cast("bigint").alias("difference"),
+        (F.col("long_total").isNotNull() & F.col("wide_total").isNotNull() & (diff == 0)).alias("agree"),
+    )
+
+
+def tier_agreement(deduped: DataFrame, scored: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registry region, how many profiled units keep their stored tier under today's model.
+
+    deduped: the deduplicated profile (region, unit, risk_level); scored: the
+    merged matrix tiered by the saved model (region, unit, risk_level). Only
+    units present in both count. share is agreeing / units.
+    """
+    pairs = filter_known_regions(
+        deduped.select("region", "unit", F.col("risk_level").alias("stored")), registry
+    ).join(scored.select("region", "unit", F.col("risk_level").alias("model")), ["region", "unit"], "inner")
+    agree = F.coalesce(F.col("stored") == F.col("model"), F.lit(False))
+    return pairs.groupBy("region").agg(
+        F.count("*").cast("bigint").alias("units"),
+        F.sum(F.when(agree, 1).otherwise(0)).cast("bigint").alias("agreeing"),
+    ).withColumn("share", (F.col("agreeing") / F.col("units")).cast("double"))

@@ -338,3 +338,18 @@ APPROX_TOP_UNITS_SQL = (
     "WITH " + _TOTALS + " SELECT region, unit, total AS total_estimate FROM totals "
     "WHERE total >= 0.01 * (SELECT sum(total) FROM totals)"
 )
+
+_WIDE_MERGED = (
+    _VIEW + ", wmatrix AS (SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, district AS unit, "
+    + ", ".join(f"coalesce(sum({f}), 0) AS {f}" for f in FEATURES) + " FROM crimes GROUP BY 1, 2), "
+    "wmerged AS (SELECT " + _sub(REGION_SQL, c="region") + " AS region, " + _sub(UNIT_SQL, c="unit") + " AS unit, "
+    + _SUM_FEATURES + " FROM wmatrix GROUP BY 1, 2)"
+)
+SOURCE_RECONCILIATION_SQL = (
+    "WITH " + _MERGED + ", " + _WIDE_MERGED + ", a AS (SELECT region, unit, CAST(" + _TOTAL + " AS BIGINT) AS long_total "
+    "FROM merged), b AS (SELECT region, unit, CAST(" + _TOTAL + " AS BIGINT) AS wide_total FROM wmerged) "
+    "SELECT coalesce(a.region, b.region) AS region, coalesce(a.unit, b.unit) AS unit, long_total, wide_total, "
+    "CAST(coalesce(long_total, 0) - coalesce(wide_total, 0) AS BIGINT) AS difference, "
+    "coalesce(long_total IS NOT NULL AND wide_total IS NOT NULL AND long_total = wide_total, false) AS agree "
+    "FROM a FULL OUTER JOIN b ON a.region = b.region AND a.unit = b.unit"
+)

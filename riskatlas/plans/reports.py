@@ -158,3 +158,19 @@ def region_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_unit_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = tables.read_table(spark, tables_dir, "lookup_requests")
     return rep.lookup_unit_risk(requests, merged_matrix_table(spark, tables_dir), _deduped_profile(spark, tables_dir))
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-feed and wide-feed five-feature totals per merged entity, with their difference."""
+    wide = prep.merge_entity_aliases(prep.build_feature_matrix_wide(tables.read_typed_facts(spark, tables_dir)))
+    return rep.source_reconciliation(merged_matrix_table(spark, tables_dir), tables.materialize(wide))
+
+
+def tier_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known region, the share of profiled units whose stored tier the saved model still gives."""
+    from riskatlas.operators.tiering import score_with_model
+    from riskatlas.plans.tiering import saved_bundle
+
+    merged = merged_matrix_table(spark, tables_dir)
+    scored = score_with_model(merged, saved_bundle(spark, tables_dir))
+    return rep.tier_agreement(_deduped_profile(spark, tables_dir), scored, _registry(spark, tables_dir))

@@ -137,3 +137,31 @@ def test_year_trend_change(spark):
     got = {(r["region"], r["year"]): (r["total"], r["change"]) for r in rep.region_year_trend(rows).collect()}
     assert got == {("A", 2001): (5, None), ("A", 2003): (10, 5), ("B", 2002): (2, None)}
 
+
+
+MATRIX = (
+    "region string, unit string, theft bigint, hurt_grevious_hurt bigint, other_theft bigint, "
+    "auto_theft bigint, burglary bigint"
+)
+
+
+def test_source_reconciliation(spark):
+    long_m = spark.createDataFrame([("Goa", "N", 1, 1, 1, 1, 1), ("Goa", "S", 2, 0, 0, 0, 0)], MATRIX)
+    wide_m = spark.createDataFrame([("Goa", "N", 5, 0, 0, 0, 0), ("Goa", "E", 1, None, 0, 0, 0)], MATRIX)
+    got = {(r["region"], r["unit"]): (r["long_total"], r["wide_total"], r["difference"], r["agree"])
+           for r in rep.source_reconciliation(long_m, wide_m).collect()}
+    assert got == {("Goa", "N"): (5, 5, 0, True), ("Goa", "S"): (2, None, 2, False), ("Goa", "E"): (None, 1, -1, False)}
+
+
+def test_tier_agreement(spark):
+    deduped = spark.createDataFrame(
+        [("Goa", "N", "Low Risk"), ("Goa", "S", "High Risk"), ("Goa", "X", None), ("Mars", "M", "Low Risk")],
+        "region string, unit string, risk_level string",
+    )
+    scored = spark.createDataFrame(
+        [("Goa", "N", "Low Risk"), ("Goa", "S", "Medium Risk"), ("Goa", "X", "Low Risk"), ("Mars", "M", "Low Risk")],
+        "region string, unit string, risk_level string",
+    )
+    rows = rep.tier_agreement(deduped, scored, registry(spark)).collect()
+    assert [(r["region"], r["units"], r["agreeing"]) for r in rows] == [("Goa", 3, 1)]
+    assert rows[0]["share"] == 1 / 3
