@@ -353,3 +353,31 @@ SOURCE_RECONCILIATION_SQL = (
     "coalesce(long_total IS NOT NULL AND wide_total IS NOT NULL AND long_total = wide_total, false) AS agree "
     "FROM a FULL OUTER JOIN b ON a.region = b.region AND a.unit = b.unit"
 )
+
+_FITTED = (
+    _MATRIX + ", fit AS (SELECT "
+    + ", ".join(f"avg({f}) AS m{i}, coalesce(stddev_samp({f}), 0) AS s{i}" for i, f in enumerate(FEATURES))
+    + " FROM matrix)"
+)
+STANDARDIZE_FEATURES_SQL = (
+    "WITH " + _FITTED + " SELECT region, unit, ["
+    + ", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE ({f} - m{i}) / s{i} END" for i, f in enumerate(FEATURES))
+    + "]::DOUBLE[] AS scaled FROM matrix, fit"
+)
+_SAVED = ", ".join(
+    f"(SELECT mean FROM scaler_stats WHERE position = {i}) AS m{i}, (SELECT std FROM scaler_stats WHERE position = {i}) AS s{i}"
+    for i in range(5)
+)
+SCORE_WITH_MODEL_SQL = (
+    "WITH " + _MATRIX + ", st AS (SELECT " + _SAVED + "), "
+    "z AS (SELECT region, unit, ["
+    + ", ".join(f"CASE WHEN s{i} = 0 THEN 0.0 ELSE ({f} - m{i}) / s{i} END" for i, f in enumerate(FEATURES))
+    + "] AS z FROM matrix, st), "
+    "ranked AS (SELECT cluster_id, ['High Risk', 'Medium Risk', 'Low Risk'][row_number() OVER "
+    "(ORDER BY list_reduce(center, lambda a, b: a + b) DESC, cluster_id)] AS risk_level, center FROM cluster_centers), "
+    "d AS (SELECT z.region, z.unit, r.cluster_id, r.risk_level, "
+    + " + ".join(f"(z.z[{i + 1}] - r.center[{i + 1}]) * (z.z[{i + 1}] - r.center[{i + 1}])" for i in range(5))
+    + " AS dist FROM z, ranked r), "
+    "best AS (SELECT *, row_number() OVER (PARTITION BY region, unit ORDER BY dist, cluster_id) AS k FROM d) "
+    "SELECT region, unit, CAST(cluster_id AS INTEGER) AS cluster_id, risk_level FROM best WHERE k = 1"
+)
