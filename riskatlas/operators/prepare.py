@@ -273,3 +273,23 @@ def alias_collisions(matrix: DataFrame, features: Sequence[str] = profile.FEATUR
         "raw_keys",
         "total",
     )
+
+
+def prepare_features(
+    facts: DataFrame,
+    categories: Sequence[str] = profile.CATEGORIES,
+    marker: str = profile.SUBTOTAL_MARKER,
+) -> DataFrame:
+    """Feature matrix from either layout, told apart by its columns.
+
+    Long facts (crime_type and crime_count columns) take the long path; a
+    report_id column, when present, makes each submission count once. Other
+    facts take the wide path, where every feature column must exist.
+    Region and unit columns are state_ut and district.
+    """
+    if "crime_type" in facts.columns and "crime_count" in facts.columns:
+        if "report_id" not in facts.columns:
+            facts = facts.withColumn("report_id", F.monotonically_increasing_id())
+        return build_feature_matrix(facts, categories, marker)
+    features = [profile.feature_column(c) for c in categories]
+    return build_feature_matrix_wide(facts, features, marker)
