@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from riskatlas import profile
 from riskatlas.functions.names import canonical_region
 from riskatlas.operators.ingest import REPORT_COLUMNS, report_problem, with_outcome
-from riskatlas.operators.prepare import _category_sums, matrix_rows
+from riskatlas.operators.prepare import category_sums, matrix_rows
 
 COMMITS_SCHEMA = T.StructType(
     [
@@ -213,7 +213,7 @@ class MatrixUpsert:
             rows = rows.join(done, "report_id", "left_anti")
         rows = rows.persist()
         try:
-            per_raw = _category_sums(
+            per_raw = category_sums(
                 rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"),
                 profile.CATEGORIES,
             )

@@ -52,7 +52,7 @@ def dedupe_reports(df: DataFrame, key: str = "report_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def _category_sums(
+def category_sums(
     df: DataFrame,
     keys: Sequence[Column],
     category: Column,
@@ -89,7 +89,7 @@ def pivot_long_to_wide(
         F.col("state_ut").isNotNull() & F.col("district").isNotNull() & F.col("category").isin(list(categories))
     )
     rows = dedupe_reports(rows)
-    return _category_sums(rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"), categories)
+    return category_sums(rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"), categories)
 
 
 def pivot_present_categories(
@@ -206,7 +206,7 @@ def build_feature_matrix(
     region cleaning and the final regroup by cleaned region.
     """
     rows = matrix_rows(reports, categories, marker)
-    per_raw = _category_sums(
+    per_raw = category_sums(
         rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"), categories
     )
     features = [profile.feature_column(c) for c in categories]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from riskatlas.operators import reports as rep
 from riskatlas.sources.tables import REGION_REGISTRY_SCHEMA
 
