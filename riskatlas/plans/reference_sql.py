@@ -329,7 +329,7 @@ LABEL_CLUSTERS_SQL = (
     "SELECT e.profile_key, e.cluster_id, e.risk_level, r.risk_level AS model_level FROM risk_profile_entries e "
     "LEFT JOIN ranked r ON e.cluster_id = r.cluster_id"
 )
-APPROX_UNITS_PER_REGION_SQL = (
+EXACT_UNITS_PER_REGION_SQL = (
     "SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, CAST(count(DISTINCT " + _sub(UNIT_SQL, c="district")
     + ") AS BIGINT) AS units_estimate FROM crime_reports WHERE district IS NOT NULL "
     "AND NOT contains(upper(district), 'TOTAL') GROUP BY 1"

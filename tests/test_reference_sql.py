@@ -43,3 +43,12 @@ def test_job_matches_reference_sql(spark, tables_dir, name):
     want = rows_of_sql(con, getattr(reference_sql, name.upper() + "_SQL"))
     extra, missing = diff(got, want)
     assert not extra and not missing, (list(extra.items())[:3], list(missing.items())[:3])
+
+
+def test_unit_estimates_within_bounds(spark, tables_dir):
+    """Estimated units per region: within 5% of the exact count, exact up to 100 units."""
+    exact = dict(duck(tables_dir).execute(reference_sql.EXACT_UNITS_PER_REGION_SQL).fetchall())
+    got = {r["region"]: r["units_estimate"] for r in ingest.approx_units_per_region(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for region, n in exact.items():
+        assert got[region] == n if n <= 100 else abs(got[region] - n) <= 0.05 * n
