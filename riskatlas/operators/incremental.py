@@ -112,11 +112,18 @@ class IncrementalIngest:
     """Day-batched ingest into clean and quarantine tables that survives stops and reruns.
 
     Tables: reports/outcome=clean|quarantine/run=<n>/ under the store.
+
+    By default every run leaves out report_ids stored by earlier runs, which
+    reads the stored id column each time. When resends are known to repeat
+    the whole row, load day included, a copy can never fall into another run;
+    copies_share_load_day=True then skips that read, which keeps a daily run
+    proportional to the day's data instead of to the whole history.
     """
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, copies_share_load_day: bool = False):
         self.store = BatchStore(spark, store)
         self.spark = spark
+        self.copies_share_load_day = copies_share_load_day
 
     @property
     def reports_path(self) -> str:
@@ -128,7 +135,7 @@ class IncrementalIngest:
     def _write(self, batch: DataFrame, run: int) -> None:
         """Write one run's rows, leaving out ids stored by earlier committed runs."""
         classified = batch.select(*REPORT_COLUMNS).dropDuplicates(["report_id"])
-        stored = self.stored() if run > 1 else None
+        stored = self.stored() if run > 1 and not self.copies_share_load_day else None
         if stored is not None:
             known = stored.filter(F.col("run") < F.lit(run)).select("report_id")
             classified = classified.join(known, "report_id", "left_anti")
@@ -173,12 +180,14 @@ class MatrixUpsert:
     Store layout: merged_ids/run=<n>/ holds the report_ids merged by run n;
     matrix/version=<n>/ holds the matrix after run n. A run merges its
     contributions into the last committed version and writes the next one;
-    readers always use the last committed version.
+    readers always use the last committed version. copies_share_load_day has
+    the same meaning as for IncrementalIngest.
     """
 
-    def __init__(self, spark: SparkSession, store: str):
+    def __init__(self, spark: SparkSession, store: str, copies_share_load_day: bool = False):
         self.store = BatchStore(spark, store)
         self.spark = spark
+        self.copies_share_load_day = copies_share_load_day
 
     def _ids_path(self) -> str:
         return f"{self.store.root}/merged_ids"
@@ -207,7 +216,9 @@ class MatrixUpsert:
         if day is None:
             return last
         rows = matrix_rows(batch)
-        merged_ids = _read_or_none(self.spark, self._ids_path()) if run > 0 else None
+        merged_ids = (
+            _read_or_none(self.spark, self._ids_path()) if run > 0 and not self.copies_share_load_day else None
+        )
         if merged_ids is not None:
             done = merged_ids.filter(F.col("run") <= F.lit(run)).select("report_id")
             rows = rows.join(done, "report_id", "left_anti")

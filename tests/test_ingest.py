@@ -154,3 +154,17 @@ def test_sketch_bounds(spark):
     heavy = {r["unit"] for r in heavy_entities(totals, 0.0019).collect()}
     grand = sum(range(1, 1001))
     assert heavy == {f"U{i}" for i in range(1, 1001) if i >= 0.0019 * grand}
+
+
+def test_same_day_copies_option_gives_same_tables(spark, scratch):
+    src = made_up_reports(spark)
+    full = IncrementalIngest(spark, f"{scratch}/a")
+    fast = IncrementalIngest(spark, f"{scratch}/b", copies_share_load_day=True)
+    for job in (full, fast):
+        job.run(src, until=dt.date(2010, 1, 2))
+        job.run(src)
+    assert sorted(full.table("clean").collect()) == sorted(fast.table("clean").collect())
+    up = MatrixUpsert(spark, f"{scratch}/c", copies_share_load_day=True)
+    up.run(src, until=dt.date(2010, 1, 3))
+    up.run(src)
+    assert sorted(up.matrix().collect()) == sorted(build_feature_matrix(src).collect())
