@@ -139,3 +139,13 @@ def entity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alias_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged entities that several raw spellings collapse into."""
     return ops.alias_collisions(feature_matrix(spark, tables_dir))
+
+
+def write_feature_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Overwrite a header-CSV copy of the matrix (written twice, one copy left) and read it back typed."""
+    from riskatlas.sources.csv import write_feature_csv as write_csv
+
+    target = target or tables.output_path(spark, "feature_matrix_csv", fresh=True)
+    matrix = tables.materialize(feature_matrix(spark, tables_dir))
+    write_csv(matrix, target)
+    return write_csv(matrix, target)

@@ -148,6 +148,7 @@ CONFORM_FEATURES_SQL = (
 BUILD_FEATURE_MATRIX_SQL = "WITH " + _MATRIX + " SELECT * FROM matrix"
 SELECT_FEATURE_COLUMNS_SQL = BUILD_FEATURE_MATRIX_SQL
 WRITE_FEATURE_MATRIX_SQL = BUILD_FEATURE_MATRIX_SQL
+WRITE_FEATURE_CSV_SQL = BUILD_FEATURE_MATRIX_SQL
 UPSERT_FEATURE_MATRIX_SQL = BUILD_FEATURE_MATRIX_SQL
 ASSEMBLE_FEATURES_SQL = (
     "WITH " + _MATRIX + " SELECT region, unit, [" + ", ".join(f"CAST({f} AS DOUBLE)" for f in FEATURES)
