@@ -7,7 +7,7 @@ both and compare. Shared pieces are templates over a column placeholder {c}.
 
 from __future__ import annotations
 
-def _sub(template: str, **values: str) -> str:
+def fill(template: str, **values: str) -> str:
     """Fill {name} placeholders without treating other braces in the SQL as fields."""
     for key, value in values.items():
         template = template.replace("{" + key + "}", value)
@@ -18,9 +18,9 @@ def _sub(template: str, **values: str) -> str:
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 STRIP_SQL = "regexp_replace({c}, '^" + _WS + "+|" + _WS + "+$', '', 'g')"
 
-CATEGORY_SQL = _sub(STRIP_SQL, c="upper({c})")
+CATEGORY_SQL = fill(STRIP_SQL, c="upper({c})")
 
-_TIDY_REGION = _sub(STRIP_SQL, c="replace(replace(upper(coalesce({c}, '')), '&', ' & '), '  ', ' ')")
+_TIDY_REGION = fill(STRIP_SQL, c="replace(replace(upper(coalesce({c}, '')), '&', ' & '), '  ', ' ')")
 _TITLE = (
     "array_to_string(list_transform(regexp_extract_all({t}, '(\\pL+|\\PL+)'), "
     "lambda x: upper(substr(x, 1, 1)) || lower(substr(x, 2))), '')"
@@ -32,9 +32,9 @@ REGION_SQL = (
     "WHEN contains(t, 'JAMMU') THEN 'Jammu and Kashmir' "
     "WHEN contains(t, 'ODISHA') OR contains(t, 'ORISSA') THEN 'Orissa' "
     "WHEN contains(t, 'UTTARAKHAND') OR contains(t, 'UTTARANCHAL') THEN 'Uttaranchal' "
-    "ELSE " + _sub(_TITLE, t="t") + " END)[1]"
+    "ELSE " + fill(_TITLE, t="t") + " END)[1]"
 )
-_TIDY_UNIT = _sub(STRIP_SQL, c="replace(replace(upper(coalesce({c}, '')), '.', ''), '-', ' ')")
+_TIDY_UNIT = fill(STRIP_SQL, c="replace(replace(upper(coalesce({c}, '')), '.', ''), '-', ' ')")
 # Cleaned unit of column {c}: railway and special units folded, else the tidied text.
 UNIT_SQL = (
     "list_transform([" + _TIDY_UNIT + "], lambda t: CASE WHEN contains(t, 'GRP') OR contains(t, 'RLY') THEN 'G.R.P. (RAILWAY)' "
@@ -65,33 +65,33 @@ _MEASURES = (
     "auto_theft", "other_theft", "riots", "cheating", "hurt_grevious_hurt", "dowry_deaths", "total_ipc_crimes",
 )
 _TYPED_COLS = ", ".join(
-    ["state_ut", "district", _sub(DIGITS_SQL, c="year", t="INTEGER") + " AS year"]
-    + [_sub(DIGITS_SQL, c=m, t="BIGINT") + f" AS {m}" for m in _MEASURES]
+    ["state_ut", "district", fill(DIGITS_SQL, c="year", t="INTEGER") + " AS year"]
+    + [fill(DIGITS_SQL, c=m, t="BIGINT") + f" AS {m}" for m in _MEASURES]
 )
 
 # Common table expressions.
-_DEDUP = "r AS (SELECT DISTINCT ON (report_id) * FROM crime_reports)"
-_MATRIX_ROWS = (
-    _DEDUP + ", mr AS (SELECT report_id, state_ut, district, year, " + _sub(CATEGORY_SQL, c="crime_type")
+DEDUP_CTE = "r AS (SELECT DISTINCT ON (report_id) * FROM crime_reports)"
+MATRIX_ROWS_CTE = (
+    DEDUP_CTE + ", mr AS (SELECT report_id, state_ut, district, year, " + fill(CATEGORY_SQL, c="crime_type")
     + " AS category, crime_count, submitted_at FROM r WHERE district IS NOT NULL "
     "AND NOT contains(upper(district), 'TOTAL')), "
     "kr AS (SELECT * FROM mr WHERE category IN " + FIVE + ")"
 )
 _MATRIX = (
-    _MATRIX_ROWS + ", matrix AS (SELECT " + _sub(REGION_SQL, c="state_ut")
+    MATRIX_ROWS_CTE + ", matrix AS (SELECT " + fill(REGION_SQL, c="state_ut")
     + " AS region, district AS unit, " + _FEATURE_SUMS + " FROM kr GROUP BY 1, 2)"
 )
 _MERGED = (
-    _MATRIX + ", merged AS (SELECT " + _sub(REGION_SQL, c="region") + " AS region, "
-    + _sub(UNIT_SQL, c="unit") + " AS unit, " + _SUM_FEATURES + " FROM matrix GROUP BY 1, 2)"
+    _MATRIX + ", merged AS (SELECT " + fill(REGION_SQL, c="region") + " AS region, "
+    + fill(UNIT_SQL, c="unit") + " AS unit, " + _SUM_FEATURES + " FROM matrix GROUP BY 1, 2)"
 )
 _TOTALS = _MERGED + ", totals AS (SELECT region, unit, CAST(" + _TOTAL + " AS BIGINT) AS total FROM merged)"
 _TYPED = "typed AS (SELECT " + _TYPED_COLS + " FROM district_counts)"
 _VIEW = _TYPED + ", crimes AS (SELECT * FROM typed WHERE district IS NOT NULL AND NOT contains(upper(district), 'TOTAL'))"
 _PROFILE = (
     "keyed AS (SELECT profile_key, risk_level, cluster_id, "
-    + _sub(REGION_SQL, c="split_part(profile_key, '|', 1)") + " AS region, "
-    + _sub(UNIT_SQL, c="substr(profile_key, strpos(profile_key, '|') + 1)") + " AS unit "
+    + fill(REGION_SQL, c="split_part(profile_key, '|', 1)") + " AS region, "
+    + fill(UNIT_SQL, c="substr(profile_key, strpos(profile_key, '|') + 1)") + " AS unit "
     "FROM risk_profile_entries WHERE contains(profile_key, '|')), "
     "deduped AS (SELECT region, unit, risk_level, cluster_id, profile_key FROM (SELECT *, row_number() OVER "
     "(PARTITION BY region, unit ORDER BY profile_key DESC) AS rn FROM keyed) WHERE rn = 1)"
@@ -119,13 +119,13 @@ _REPORT = (
 )
 
 CANONICALIZE_REGIONS_SQL = (
-    "SELECT raw, " + _sub(REGION_SQL, c="raw") + " AS region FROM (SELECT DISTINCT state_ut AS raw FROM crime_reports)"
+    "SELECT raw, " + fill(REGION_SQL, c="raw") + " AS region FROM (SELECT DISTINCT state_ut AS raw FROM crime_reports)"
 )
 CANONICALIZE_UNITS_SQL = (
-    "SELECT raw, " + _sub(UNIT_SQL, c="raw") + " AS unit FROM (SELECT DISTINCT district AS raw FROM crime_reports)"
+    "SELECT raw, " + fill(UNIT_SQL, c="raw") + " AS unit FROM (SELECT DISTINCT district AS raw FROM crime_reports)"
 )
 CANONICALIZE_CATEGORIES_SQL = (
-    "SELECT raw, " + _sub(CATEGORY_SQL, c="raw") + " AS category FROM (SELECT DISTINCT crime_type AS raw FROM crime_reports)"
+    "SELECT raw, " + fill(CATEGORY_SQL, c="raw") + " AS category FROM (SELECT DISTINCT crime_type AS raw FROM crime_reports)"
 )
 DROP_SUBTOTAL_ROWS_SQL = (
     "SELECT " + _REPORT_COLS + " FROM crime_reports WHERE district IS NULL OR NOT contains(upper(district), 'TOTAL')"
@@ -133,15 +133,15 @@ DROP_SUBTOTAL_ROWS_SQL = (
 FILTER_CATEGORIES_SQL = (
     "SELECT report_id, load_date, submitted_at AT TIME ZONE 'UTC' AS submitted_at, state_ut, district, year, "
     "category AS crime_type, crime_count, remarks "
-    "FROM (SELECT *, " + _sub(CATEGORY_SQL, c="crime_type") + " AS category FROM crime_reports) WHERE category IN " + FIVE
+    "FROM (SELECT *, " + fill(CATEGORY_SQL, c="crime_type") + " AS category FROM crime_reports) WHERE category IN " + FIVE
 )
 PIVOT_LONG_TO_WIDE_SQL = (
-    "WITH " + _DEDUP + ", p AS (SELECT state_ut, district, " + _sub(CATEGORY_SQL, c="crime_type")
+    "WITH " + DEDUP_CTE + ", p AS (SELECT state_ut, district, " + fill(CATEGORY_SQL, c="crime_type")
     + " AS category, crime_count FROM r WHERE state_ut IS NOT NULL AND district IS NOT NULL) "
     "SELECT state_ut, district, " + _FEATURE_SUMS + " FROM p WHERE category IN " + FIVE + " GROUP BY 1, 2"
 )
 CONFORM_FEATURES_SQL = (
-    "WITH " + _DEDUP + ", p AS (SELECT state_ut, district, " + _sub(CATEGORY_SQL, c="crime_type")
+    "WITH " + DEDUP_CTE + ", p AS (SELECT state_ut, district, " + fill(CATEGORY_SQL, c="crime_type")
     + " AS category, crime_count FROM r WHERE state_ut IS NOT NULL AND district IS NOT NULL) "
     "SELECT state_ut AS region, district AS unit, " + _FEATURE_SUMS + " FROM p WHERE category IN " + FIVE + " GROUP BY 1, 2"
 )
@@ -163,7 +163,7 @@ SUM_WIDE_BY_ENTITY_SQL = (
     + " FROM typed WHERE district IS NOT NULL GROUP BY 1, 2"
 )
 BUILD_FEATURE_MATRIX_WIDE_SQL = (
-    "WITH " + _VIEW + " SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, district AS unit, "
+    "WITH " + _VIEW + " SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, district AS unit, "
     + ", ".join(f"CAST(coalesce(sum({f}), 0) AS BIGINT) AS {f}" for f in FEATURES)
     + " FROM crimes GROUP BY 1, 2"
 )
@@ -174,7 +174,7 @@ ENTITY_COUNT_SQL = (
     "CAST((SELECT count(*) FROM merged) AS BIGINT) AS merged"
 )
 ALIAS_COLLISION_AUDIT_SQL = (
-    "WITH " + _MATRIX + ", k AS (SELECT " + _sub(REGION_SQL, c="region") + " AS mregion, " + _sub(UNIT_SQL, c="unit")
+    "WITH " + _MATRIX + ", k AS (SELECT " + fill(REGION_SQL, c="region") + " AS mregion, " + fill(UNIT_SQL, c="unit")
     + " AS munit, region || '|' || unit AS raw_key, " + _TOTAL + " AS s FROM matrix) "
     "SELECT mregion AS region, munit AS unit, CAST(count(DISTINCT raw_key) AS INTEGER) AS raw_count, "
     "list_sort(list(DISTINCT raw_key)) AS raw_keys, CAST(sum(s) AS BIGINT) AS total FROM k GROUP BY 1, 2 HAVING count(*) >= 2"
@@ -224,32 +224,10 @@ REGION_TOTALS_SQL = (
     + " FROM merged GROUP BY 1"
 )
 REGION_YEAR_TREND_SQL = (
-    "WITH " + _MATRIX_ROWS + ", s AS (SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, year, "
+    "WITH " + MATRIX_ROWS_CTE + ", s AS (SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, year, "
     "CAST(sum(crime_count) AS BIGINT) AS total FROM kr WHERE year IS NOT NULL GROUP BY 1, 2) "
     "SELECT region, year, total, CAST(total - lag(total) OVER (PARTITION BY region ORDER BY year) AS BIGINT) AS change FROM s"
 )
-STREAM_REGION_YEAR_TOTALS_SQL = (
-    "WITH " + _MATRIX_ROWS + " SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, year, "
-    "CAST(coalesce(sum(crime_count), 0) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS reports "
-    "FROM kr WHERE year IS NOT NULL GROUP BY 1, 2"
-)
-STREAM_LATE_ARRIVALS_SQL = (
-    "WITH " + _DEDUP + ", d AS (SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, year, "
-    "epoch_us(submitted_at) - epoch_us(make_timestamptz(year + 1, 1, 1, 0, 0, 0, 'UTC')) AS delay FROM r "
-    "WHERE year IS NOT NULL) SELECT region, year, CAST(count(*) AS BIGINT) AS reports, "
-    "CAST(count(*) FILTER (WHERE delay > 365 * 86400000000) AS BIGINT) AS late, "
-    "CAST(floor(max(delay) / 86400000000) AS INTEGER) AS max_delay_days FROM d GROUP BY 1, 2"
-)
-STREAM_HOTSPOT_ALERTS_SQL = (
-    "WITH " + _MATRIX_ROWS + ", e AS (SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, "
-    + _sub(UNIT_SQL, c="district") + " AS unit, submitted_at, report_id, coalesce(crime_count, 0) AS c FROM kr), "
-    "run AS (SELECT *, sum(c) OVER (PARTITION BY region, unit ORDER BY submitted_at, report_id "
-    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running FROM e), "
-    "over AS (SELECT *, row_number() OVER (PARTITION BY region, unit ORDER BY submitted_at, report_id) AS k "
-    "FROM run WHERE running > 15000) "
-    "SELECT region, unit, submitted_at AT TIME ZONE 'UTC' AS crossed_at, CAST(running AS BIGINT) AS total_at_crossing "
-    "FROM over WHERE k = 1"
-)
 DEDUPE_RISK_PROFILE_SQL = "WITH " + _PROFILE + " SELECT region, unit, risk_level, cluster_id, profile_key FROM deduped"
 SCORE_TIERS_SQL = "SELECT profile_key, risk_level, CAST(" + _SCORE + " AS INTEGER) AS score FROM risk_profile_entries"
 ENTITY_KEY_ROUNDTRIP_SQL = (
@@ -262,7 +240,6 @@ WRITE_RISK_PROFILE_SQL = (
     "AS region, CASE WHEN strpos(profile_key, '|') > 0 THEN substr(profile_key, strpos(profile_key, '|') + 1) END AS unit, "
     "risk_level, cluster_id FROM risk_profile_entries"
 )
-READ_RISK_PROFILE_SQL = WRITE_RISK_PROFILE_SQL
 FILTER_KNOWN_REGIONS_SQL = (
     "WITH " + _MERGED + " SELECT * FROM merged WHERE region IN (SELECT region_name FROM region_registry)"
 )
@@ -281,34 +258,33 @@ REGION_COVERAGE_SQL = (
 )
 LOOKUP_UNIT_RISK_SQL = (
     "WITH " + _MERGED + ", " + _PROFILE + ", known AS (SELECT m.*, d.risk_level FROM merged m JOIN deduped d "
-    "USING (region, unit)), asked AS (SELECT request_id, " + _sub(REGION_SQL, c="state") + " AS region, "
-    + _sub(UNIT_SQL, c="district") + " AS unit FROM lookup_requests) "
+    "USING (region, unit)), asked AS (SELECT request_id, " + fill(REGION_SQL, c="state") + " AS region, "
+    + fill(UNIT_SQL, c="district") + " AS unit FROM lookup_requests) "
     "SELECT a.request_id, a.region, a.unit, k.region IS NOT NULL AS found, k.risk_level, "
     + ", ".join(f"CAST(k.{f} AS DOUBLE) AS {f}" for f in FEATURES)
     + " FROM asked a LEFT JOIN known k ON a.region = k.region AND a.unit = k.unit"
 )
 _VALID = (
-    "CASE WHEN state_ut IS NULL OR " + _sub(STRIP_SQL, c="state_ut") + " = '' THEN 'missing_state' "
-    "WHEN district IS NULL OR " + _sub(STRIP_SQL, c="district") + " = '' THEN 'missing_unit' "
+    "CASE WHEN state_ut IS NULL OR " + fill(STRIP_SQL, c="state_ut") + " = '' THEN 'missing_state' "
+    "WHEN district IS NULL OR " + fill(STRIP_SQL, c="district") + " = '' THEN 'missing_unit' "
     "WHEN year IS NULL THEN 'missing_year' "
-    "WHEN crime_type IS NULL OR " + _sub(STRIP_SQL, c="crime_type") + " = '' THEN 'missing_category' "
+    "WHEN crime_type IS NULL OR " + fill(STRIP_SQL, c="crime_type") + " = '' THEN 'missing_category' "
     "WHEN crime_count IS NULL OR crime_count < 0 THEN 'bad_count' END"
 )
 INGEST_CRIME_REPORTS_SQL = (
-    "WITH " + _DEDUP + " SELECT " + _REPORT_COLS + " FROM r WHERE (" + _VALID + ") IS NULL"
+    "WITH " + DEDUP_CTE + " SELECT " + _REPORT_COLS + " FROM r WHERE (" + _VALID + ") IS NULL"
 )
 INCREMENTAL_INGEST_RESTART_SQL = INGEST_CRIME_REPORTS_SQL
-STREAM_INGEST_REPORTS_SQL = INGEST_CRIME_REPORTS_SQL
 REPORT_QUALITY_SUMMARY_SQL = (
-    "WITH " + _DEDUP + " SELECT CAST((SELECT count(*) FROM crime_reports) AS BIGINT) AS rows, "
+    "WITH " + DEDUP_CTE + " SELECT CAST((SELECT count(*) FROM crime_reports) AS BIGINT) AS rows, "
     "CAST(count(*) AS BIGINT) AS reports, CAST((SELECT count(*) FROM crime_reports) - count(*) AS BIGINT) AS resent_copies, "
-    "CAST(count(*) FILTER (WHERE state_ut IS NULL OR " + _sub(STRIP_SQL, c="state_ut") + " = '') AS BIGINT) AS null_state, "
-    "CAST(count(*) FILTER (WHERE district IS NULL OR " + _sub(STRIP_SQL, c="district") + " = '') AS BIGINT) AS null_unit, "
+    "CAST(count(*) FILTER (WHERE state_ut IS NULL OR " + fill(STRIP_SQL, c="state_ut") + " = '') AS BIGINT) AS null_state, "
+    "CAST(count(*) FILTER (WHERE district IS NULL OR " + fill(STRIP_SQL, c="district") + " = '') AS BIGINT) AS null_unit, "
     "CAST(count(*) FILTER (WHERE year IS NULL) AS BIGINT) AS null_year, "
     "CAST(count(*) FILTER (WHERE crime_count IS NULL) AS BIGINT) AS null_count, "
     "CAST(count(*) FILTER (WHERE crime_count < 0) AS BIGINT) AS negative_count, "
     "CAST(count(*) FILTER (WHERE contains(upper(district), 'TOTAL')) AS BIGINT) AS subtotal, "
-    "CAST(count(*) FILTER (WHERE " + _sub(CATEGORY_SQL, c="crime_type") + " NOT IN " + FIVE + ") AS BIGINT) AS other_category, "
+    "CAST(count(*) FILTER (WHERE " + fill(CATEGORY_SQL, c="crime_type") + " NOT IN " + FIVE + ") AS BIGINT) AS other_category, "
     "CAST(count(*) FILTER (WHERE year IS NOT NULL AND submitted_at > make_timestamptz(year + 2, 1, 1, 0, 0, 0, 'UTC')) "
     "AS BIGINT) AS late FROM r"
 )
@@ -331,7 +307,7 @@ LABEL_CLUSTERS_SQL = (
     "LEFT JOIN ranked r ON e.cluster_id = r.cluster_id"
 )
 EXACT_UNITS_PER_REGION_SQL = (
-    "SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, CAST(count(DISTINCT " + _sub(UNIT_SQL, c="district")
+    "SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, CAST(count(DISTINCT " + fill(UNIT_SQL, c="district")
     + ") AS BIGINT) AS units_estimate FROM crime_reports WHERE district IS NOT NULL "
     "AND NOT contains(upper(district), 'TOTAL') GROUP BY 1"
 )
@@ -341,9 +317,9 @@ APPROX_TOP_UNITS_SQL = (
 )
 
 _WIDE_MERGED = (
-    _VIEW + ", wmatrix AS (SELECT " + _sub(REGION_SQL, c="state_ut") + " AS region, district AS unit, "
+    _VIEW + ", wmatrix AS (SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, district AS unit, "
     + ", ".join(f"coalesce(sum({f}), 0) AS {f}" for f in FEATURES) + " FROM crimes GROUP BY 1, 2), "
-    "wmerged AS (SELECT " + _sub(REGION_SQL, c="region") + " AS region, " + _sub(UNIT_SQL, c="unit") + " AS unit, "
+    "wmerged AS (SELECT " + fill(REGION_SQL, c="region") + " AS region, " + fill(UNIT_SQL, c="unit") + " AS unit, "
     + _SUM_FEATURES + " FROM wmatrix GROUP BY 1, 2)"
 )
 SOURCE_RECONCILIATION_SQL = (
