@@ -75,3 +75,12 @@ def test_guard_on_saved_texts(spark, tables_dir):
     for qid, text in texts.items():
         by_text.setdefault(text, set()).add(rows[qid]["status"])
     assert all(len(s) == 1 for s in by_text.values())
+
+
+def test_z_scores_have_zero_mean_and_unit_sample_std(spark, tables_dir):
+    z = np.array([r["scaled"] for r in tiering.standardize_features(spark, tables_dir).collect()])
+    for j in range(z.shape[1]):
+        col = z[:, j]
+        if np.allclose(col, 0):
+            continue
+        assert abs(col.mean()) < 1e-9 and abs(col.std(ddof=1) - 1) < 1e-9
