@@ -190,12 +190,11 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables the jobs write: the session's checkpoint folder.
 
     On a cluster this is the shared location named by spark.checkpoint.dir, so
-    written tables survive the loss of any executor.
+    written tables survive the loss of any executor. A session without one
+    uses its warehouse folder, which executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
@@ -216,5 +215,7 @@ def materialize(df: DataFrame) -> DataFrame:
     inferred filters down through the aggregates to every raw row, where the
     name cleaning would run once per submission instead of once per entity.
     """
-    output_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(output_root(df.sparkSession))
     return df.checkpoint(eager=True)
