@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import line_dedup, mixing, packing, quality_rules, secret_scan, sharding, topk_search, url_filter
+from riskatlas.llm import line_dedup, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, topk_search, url_filter
 from riskatlas.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others, by integer inner product."""
     vectors = topk_search.integer_vectors(read_table(spark, tables_dir, "embeddings"))
     return topk_search.search(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, named by its smallest doc_id."""
+    return ngram_join.near_copy_groups(read_table(spark, tables_dir, "documents"))
