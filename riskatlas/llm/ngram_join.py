@@ -35,6 +35,8 @@ from riskatlas.llm.words import text_blocks, words_of
 SHINGLE = 5
 COUNTERS = 1 << 21
 CHUNK = 1 << 15
+FILTER_BITS = 1 << 27
+FILTER_CHUNK = 1 << 21
 SMALL_REGION = 40
 ROUNDS = 4
 
@@ -70,15 +72,15 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.int32)
         for _, texts in text_blocks(batches):
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])
-            total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
         parts = [total[i : i + CHUNK].tobytes() for i in range(0, COUNTERS, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "counts"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in parts["counts"])
+        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in parts["counts"])
         scale = (8 * np.log2(total + 1)).astype(np.uint16)
         return pd.DataFrame({"chunk": parts["chunk"][:1], "counts": [scale.tobytes()]})
 
@@ -112,16 +114,72 @@ def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     return docs.mapInArrow(rarest, "doc_id long, n_shingles long, set_id long, rare array<long>, n_index int")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
-    """set_id and all shingles of documents that have any."""
+def membership_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that tell which 64-bit keys (column key) may be present: all that are, and few others.
+
+    The size is fixed, so it can be sent to every task. With more keys it lets more others pass, which costs time only.
+    """
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(FILTER_CHUNK, np.uint8)
+        bits[part["bit"].to_numpy() % FILTER_CHUNK] = 1
+        return pd.DataFrame({"chunk": part["bit"][:1] // FILTER_CHUNK, "bits": [np.packbits(bits).tobytes()]})
+
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    parts = keys.select(bit.alias("bit")).distinct().groupBy(F.floor(F.col("bit") / FILTER_CHUNK)).applyInPandas(pack, "chunk long, bits binary")
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in parts.collect():
+        start = r["chunk"] * FILTER_CHUNK // 8
+        table[start : start + FILTER_CHUNK // 8] = np.frombuffer(r["bits"], np.uint8)
+    return table
+
+
+def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys % FILTER_BITS
+    return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+
+
+def shared_regions(signed: DataFrame) -> DataFrame:
+    """region, set_id, n and small of sets that meet another set in a region.
+
+    Most shingles occur in one set only. Regions of two sets or more are found
+    from the smallest and largest set in each; a filter made of them then
+    drops the others where they are read, before members are shuffled.
+    """
+    found = signed.filter("set_id is not null and doc_id is not null")
+    ends = found.select("set_id", F.explode("rare").alias("key")).groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+    table = found.sparkSession.sparkContext.broadcast(membership_filter(ends.filter("a != b").select("key")))
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch.column("rare")
+            size = pc.list_value_length(rare).to_numpy(zero_copy_only=False).astype(np.int64)
+            region = rare.flatten().to_numpy(zero_copy_only=False)
+            at = np.arange(len(region)) - np.repeat(np.cumsum(size) - size, size)
+            keep = may_contain(table.value, region)
+            row = np.repeat(np.arange(len(size)), size)[keep]
+            taken = {c: batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles", "n_index")}
+            columns = [region[keep], taken["set_id"], taken["n_shingles"], at[keep] < taken["n_index"]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "small"])
+
+    rows = found.select("set_id", "n_shingles", "n_index", "rare")
+    return rows.mapInArrow(members, "region long, set_id long, n long, small boolean").distinct()
+
+
+def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set_id and all shingles of the documents whose doc_id is wanted (column key)."""
+    table = docs.sparkSession.sparkContext.broadcast(membership_filter(wanted))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches):
-            sets = list(shingle_sets(texts))
-            names, shingles = pa.array(map(_signature, sets), pa.int64()), pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([names, shingles], ["set_id", "shingles"])
+        for batch in batches:
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            for _, texts in text_blocks([batch.filter(pa.array(may_contain(table.value, ids)))]):
+                sets = [s for s in shingle_sets(texts) if len(s)]
+                names = pa.array(map(_signature, sets), pa.int64())
+                shingles = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([names, shingles], ["set_id", "shingles"])
 
-    return docs.mapInArrow(whole, "set_id long, shingles array<long>")
+    return docs.mapInArrow(whole, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -195,17 +253,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     signed = store(signed_sets(texts, shingle_counts(texts)), "shingle-sets")
-    first = [F.first(c).alias(a) for c, a in (("n_shingles", "n"), ("rare", "rare"), ("n_index", "n_index"))]
-    distinct = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id")
-    distinct = store(distinct.agg(F.min("doc_id").alias("doc_id"), *first), "distinct-sets")
-    members = distinct.select("set_id", "n", "n_index", F.posexplode("rare").alias("at", "region")).select(
-        "region", "set_id", "n", (F.col("at") < F.col("n_index")).alias("small")
-    )
-    shared = members.groupBy("region").agg(F.count("*").alias("_n"), F.max("small").alias("_small")).filter("_n > 1 and _small")
-    regions = store(members.join(shared.select("region"), "region"), "shingle-regions")
-    wanted = regions.select("set_id").distinct().join(distinct.select("set_id", "doc_id"), "set_id")
-    read_again = texts.join(wanted.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    sets = store(full_sets(read_again).dropDuplicates(["set_id"]), "full-sets")
+    regions = store(shared_regions(signed), "shingle-regions")
+    first = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("key"))
+    sets = store(full_sets(texts, first.select("key")), "full-sets")
     groups = components(link_sets(regions, sets)).withColumnRenamed("node", "set_id")
     named = store(
         signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")),

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,41 +26,48 @@ from pyspark.sql import Window as W
 from riskatlas.llm.common import store, text_of
 from riskatlas.llm.words import text_blocks, words_of
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 250_000
+ENCODED_AT_ONCE = 4096
 RANK_GROUPS = 1024
 
 
 class WordTokenizer:
-    """Token ids of words, computed once per distinct word.
+    """Token ids of words, as little-endian 32-bit numbers, computed once per distinct word of a block.
 
     Suits tokenizers that treat white-space separated words independently.
-    The cache is emptied when it is full, which bounds its memory.
+    The first CACHED_WORDS words met, among them the common ones, are kept for later blocks.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, words: list[str]) -> list[np.ndarray]:
+    def ids(self, words: list[str]) -> list[bytes]:
         missing = [w for w in words if w not in self.known]
-        new = dict(
-            zip(missing, (np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)))
-        )
-        found = [new[w] if w in new else self.known[w] for w in words]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-        if len(new) <= CACHED_WORDS:
-            self.known |= new
+        new: dict[str, bytes] = {}
+        for i in range(0, len(missing), ENCODED_AT_ONCE):
+            part = missing[i : i + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            new |= {w: array("I", e.ids).tobytes() for w, e in zip(part, encoded)}
+        found = [self.known.get(w) or new.get(w, b"") for w in words]
+        for w in missing[: max(0, CACHED_WORDS - len(self.known))]:
+            self.known[w] = new[w]
         return found
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which serves all its tasks."""
+    return WordTokenizer(path)
+
+
 def _pieces(doc_ids: pa.Array, texts: pa.Array, tokenizer: WordTokenizer, end_id: int, length: int) -> pd.DataFrame:
     word_index, word_counts, vocabulary = words_of(texts)
     ids = tokenizer.ids(vocabulary.to_pylist())
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    flat = np.concatenate([*ids, np.zeros(0, dtype="<u4")])
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), dtype="<u4")
     starts = np.cumsum(sizes) - sizes
     doc_words = np.concatenate([[0], np.cumsum(word_counts)])
     rows = []
@@ -84,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for doc_ids, texts in text_blocks(batches):
             yield pa.RecordBatch.from_pandas(_pieces(doc_ids, texts, tokenizer, end_id, length), schema=schema, preserve_index=False)
 
