@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import line_dedup, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, topk_search, url_filter
+from riskatlas.llm import line_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, topk_search, url_filter
 from riskatlas.sources.tables import read_table
 
 
@@ -79,3 +79,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, named by its smallest doc_id."""
     return ngram_join.near_copy_groups(read_table(spark, tables_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; every seventh document by a checksum of its id is held out of training."""
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    half = F.when(checksum % 7 != 2, F.floor(checksum / 7) % 2)
+    scored = lm_scoring.score_texts(read_table(spark, tables_dir, "documents"), half)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (checksum % 7 == 2).alias("held_out"), *columns)
