@@ -159,11 +159,24 @@ def shared_regions(signed: DataFrame) -> DataFrame:
             keep = may_contain(table.value, region)
             row = np.repeat(np.arange(len(size)), size)[keep]
             taken = {c: batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles", "n_index")}
-            columns = [region[keep], taken["set_id"], taken["n_shingles"], at[keep] < taken["n_index"]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "small"])
+            n, rest = taken["n_shingles"], taken["n_shingles"] - at[keep]
+            columns = [region[keep], taken["set_id"], n, at[keep] < taken["n_index"], 9 * rest // 4 - n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "small", "reach"])
 
     rows = found.select("set_id", "n_shingles", "n_index", "rare")
-    return rows.mapInArrow(members, "region long, set_id long, n long, small boolean").distinct()
+    met = rows.mapInArrow(members, "region long, set_id long, n long, small boolean, reach long").distinct()
+    return _within_reach(_within_reach(store(met, "shingle-regions")))
+
+
+def _within_reach(met: DataFrame) -> DataFrame:
+    """Members that can link with another one of their region.
+
+    What two sets share begins with the rarest shingle they share, so a set
+    with that many shingles from there on can only link with sets up to a
+    certain size, its reach.
+    """
+    reach = met.groupBy("region").agg(F.max("reach").alias("_reach"), F.min("set_id").alias("_a"), F.max("set_id").alias("_b"))
+    return met.join(reach.filter("_a != _b").select("region", "_reach"), "region").filter("n <= _reach").drop("_reach")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -253,7 +266,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     signed = store(signed_sets(texts, shingle_counts(texts)), "shingle-sets")
-    regions = store(shared_regions(signed), "shingle-regions")
+    regions = store(shared_regions(signed).drop("reach"), "open-regions")
     first = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("key"))
     sets = store(full_sets(texts, first.select("key")), "full-sets")
     groups = components(link_sets(regions, sets)).withColumnRenamed("node", "set_id")
