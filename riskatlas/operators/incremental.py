@@ -2,18 +2,18 @@
 
 Both jobs keep their state in a store folder on shared storage:
 
-  commits/     one row per committed run: run number and the load days it covered
-  ...          the job's own tables, partitioned by run
+  commits/     one row per committed run: its number, the load days it covered and its attempt
+  ...          the job's own tables, partitioned by attempt
 
 A run takes every load day after the last committed one, up to an optional
 `until` day, and processes them together in one Spark job: a scheduler calls
 it once per load day, and after an outage one call catches up on every
-missed day. Each run writes its own partition (run=<n>) with dynamic
-partition overwrite, and its commit row, naming the day range it covered, is
-appended only after the data is in place. A run that dies half-way leaves no
-commit and is simply repeated, replacing its partial partition; a committed
-day run again recomputes its run's range and replaces that partition with
-the same rows. Processing pending days together gives the same tables as
+missed day. Each attempt at a run writes to partitions of its own, and its
+commit row, naming the attempt, is appended only after the data is in place.
+Readers take only attempts named by a commit, so what a run that died left
+behind is never read and its days are simply taken again; a committed day run
+again is written as a new attempt, whose commit replaces the earlier one.
+Processing pending days together gives the same tables as
 processing them one at a time, because a report_id stored by one run is never
 stored again by a later one.
 """
@@ -21,6 +21,7 @@ stored again by a later one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ COMMITS_SCHEMA = T.StructType(
         T.StructField("after_load_date", T.DateType()),
         T.StructField("last_load_date", T.DateType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -66,7 +68,13 @@ class BatchStore:
 
     def commits(self) -> list:
         commits = _read_or_none(self.spark, self.commits_path, COMMITS_SCHEMA)
-        return [] if commits is None else commits.orderBy("run").collect()
+        latest = {} if commits is None else {r["run"]: r for r in commits.orderBy("run", "committed_at").collect()}
+        return list(latest.values())
+
+    def committed(self, table: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of a table that committed runs wrote, or those of runs before a given one."""
+        attempts = [r["attempt"] for r in self.commits() if before is None or r["run"] < before]
+        return table.filter(F.col("attempt").isin(attempts))
 
     def last_commit(self) -> tuple[dt.date | None, int]:
         """(last committed load_date, last committed run); (None, 0) for a new store."""
@@ -80,8 +88,8 @@ class BatchStore:
                 return r
         return None
 
-    def commit(self, run: int, after: dt.date | None, last_day: dt.date) -> None:
-        row = [(int(run), after, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def commit(self, run: int, after: dt.date | None, last_day: dt.date, attempt: str) -> None:
+        row = [(int(run), after, last_day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), attempt)]
         self.spark.createDataFrame(row, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
 
 
@@ -98,20 +106,17 @@ def _last_day(rows: DataFrame) -> dt.date | None:
     return rows.agg(F.max("load_date").alias("d")).first()["d"]
 
 
-def _write_run(df: DataFrame, path: str, run: int, partitions: tuple[str, ...] = ()) -> None:
-    (
-        df.withColumn("run", F.lit(int(run)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "run")
-        .parquet(path)
-    )
+def _write_attempt(df: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> str:
+    """Add rows to a table as a new attempt and return its name."""
+    attempt = uuid.uuid4().hex
+    df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*partitions, "attempt").parquet(path)
+    return attempt
 
 
 class IncrementalIngest:
     """Day-batched ingest into clean and quarantine tables that survives stops and reruns.
 
-    Tables: reports/outcome=clean|quarantine/run=<n>/ under the store.
+    Tables: reports/outcome=clean|quarantine/attempt=<name>/ under the store.
 
     By default every run leaves out report_ids stored by earlier runs, which
     reads the stored id column each time. When resends are known to repeat
@@ -132,15 +137,15 @@ class IncrementalIngest:
     def stored(self) -> DataFrame | None:
         return _read_or_none(self.spark, self.reports_path)
 
-    def _write(self, batch: DataFrame, run: int) -> None:
-        """Write one run's rows, leaving out ids stored by earlier committed runs."""
+    def _write(self, batch: DataFrame, run: int) -> str:
+        """Write one run's rows, leaving out ids stored by earlier committed runs; return the attempt."""
         classified = batch.select(*REPORT_COLUMNS).dropDuplicates(["report_id"])
         stored = self.stored() if run > 1 and not self.copies_share_load_day else None
         if stored is not None:
-            known = stored.filter(F.col("run") < F.lit(run)).select("report_id")
+            known = self.store.committed(stored, before=run).select("report_id")
             classified = classified.join(known, "report_id", "left_anti")
         out = with_outcome(classified.withColumn("reason", report_problem()))
-        _write_run(out, self.reports_path, run, ("outcome",))
+        return _write_attempt(out, self.reports_path, ("outcome",))
 
     def run(self, source: DataFrame, until: dt.date | None = None) -> dt.date | None:
         """Ingest every load day after the last commit (up to until); return the new last day."""
@@ -149,8 +154,8 @@ class IncrementalIngest:
         day = _last_day(batch)
         if day is None:
             return last
-        self._write(batch, run + 1)
-        self.store.commit(run + 1, last, day)
+        attempt = self._write(batch, run + 1)
+        self.store.commit(run + 1, last, day, attempt)
         return day
 
     def rerun_day(self, source: DataFrame, day: dt.date) -> None:
@@ -159,7 +164,8 @@ class IncrementalIngest:
         if committed is None:
             raise ValueError(f"load day {day} is not committed yet; use run()")
         batch = _days(source, committed["after_load_date"], committed["last_load_date"])
-        self._write(batch, int(committed["run"]))
+        attempt = self._write(batch, int(committed["run"]))
+        self.store.commit(committed["run"], committed["after_load_date"], committed["last_load_date"], attempt)
 
     def table(self, outcome: str) -> DataFrame:
         """The clean or quarantine table over all committed runs."""
@@ -168,7 +174,7 @@ class IncrementalIngest:
         _, run = self.store.last_commit()
         if stored is None or run == 0:
             raise FileNotFoundError(f"nothing ingested yet under {self.reports_path}")
-        return stored.filter((F.col("outcome") == outcome) & (F.col("run") <= F.lit(run))).select(*cols)
+        return self.store.committed(stored).filter(F.col("outcome") == outcome).select(*cols)
 
 
 MATRIX_FEATURES = list(profile.FEATURES)
@@ -177,8 +183,8 @@ MATRIX_FEATURES = list(profile.FEATURES)
 class MatrixUpsert:
     """Keep a stored feature matrix current by merging each load day's contributions by entity.
 
-    Store layout: merged_ids/run=<n>/ holds the report_ids merged by run n;
-    matrix/version=<n>/ holds the matrix after run n. A run merges its
+    Store layout: merged_ids/attempt=<name>/ holds the report_ids an attempt
+    merged; matrix/version=<n>/ holds the matrix after run n. A run merges its
     contributions into the last committed version and writes the next one;
     readers always use the last committed version. copies_share_load_day has
     the same meaning as for IncrementalIngest.
@@ -220,7 +226,7 @@ class MatrixUpsert:
             _read_or_none(self.spark, self._ids_path()) if run > 0 and not self.copies_share_load_day else None
         )
         if merged_ids is not None:
-            done = merged_ids.filter(F.col("run") <= F.lit(run)).select("report_id")
+            done = self.store.committed(merged_ids).select("report_id")
             rows = rows.join(done, "report_id", "left_anti")
         rows = rows.persist()
         try:
@@ -242,8 +248,8 @@ class MatrixUpsert:
                 ],
             )
             updated.write.mode("overwrite").parquet(self._matrix_path(run + 1))
-            _write_run(rows.select("report_id"), self._ids_path(), run + 1)
+            attempt = _write_attempt(rows.select("report_id"), self._ids_path())
         finally:
             rows.unpersist()
-        self.store.commit(run + 1, last, day)
+        self.store.commit(run + 1, last, day, attempt)
         return day

@@ -119,17 +119,14 @@ def classify_wide_lines(raw: DataFrame, measures: Sequence[str] = WIDE_MEASURES)
 
 
 def write_wide_outcomes(classified: DataFrame, target: str, measures: Sequence[str] = WIDE_MEASURES) -> None:
-    """Write kept lines (typed) and quarantined lines (raw text plus reason) in one job.
-
-    Both outcomes share one file schema: the typed columns, the raw text
-    columns and the reason; readers project what their outcome needs.
-    """
-    with_outcome(classified).write.mode("overwrite").partitionBy("outcome").parquet(target)
+    """Write kept lines as a typed table and quarantined lines as a table of raw text with the reason."""
+    kept = classified.filter(F.col("reason").isNull())
+    kept.select("state_ut", "district", "year", *measures).write.mode("overwrite").parquet(f"{target}/{CLEAN}")
+    raw = [F.col(f"raw_{c}").alias(c) for c in WIDE_RAW_COLUMNS]
+    left = classified.filter(F.col("reason").isNotNull())
+    left.select(*raw, "reason").write.mode("overwrite").parquet(f"{target}/quarantine")
 
 
-def read_wide_outcome(spark, target: str, outcome: str, measures: Sequence[str] = WIDE_MEASURES) -> DataFrame:
+def read_wide_outcome(spark, target: str, outcome: str) -> DataFrame:
     """The typed table (outcome clean) or the quarantine (raw text columns plus reason)."""
-    rows = spark.read.parquet(target).filter(F.col("outcome") == outcome)
-    if outcome == CLEAN:
-        return rows.select("state_ut", "district", "year", *measures)
-    return rows.select(*[F.col(f"raw_{c}").alias(c) for c in WIDE_RAW_COLUMNS], "reason")
+    return spark.read.parquet(f"{target}/{outcome}")

@@ -253,7 +253,7 @@ def region_year_trend(rows: DataFrame) -> DataFrame:
     per region.
     """
     totals = rows.filter(F.col("year").isNotNull()).groupBy("region", "year").agg(
-        F.sum("crime_count").cast("bigint").alias("total")
+        F.coalesce(F.sum("crime_count"), F.lit(0)).cast("bigint").alias("total")
     )
     prev = F.lag("total").over(Window.partitionBy("region").orderBy("year"))
     return totals.select("region", "year", "total", (F.col("total") - prev).cast("bigint").alias("change"))

@@ -21,13 +21,13 @@ from riskatlas.functions.names import canonical_region, canonical_unit
 from riskatlas.operators.prepare import drop_subtotal_rows
 
 
-def approx_units_per_region(reports: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_units_per_region(reports: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated distinct cleaned units per cleaned region (subtotal and NULL units dropped).
 
     Raw (state_ut, district) pairs are made distinct first, map-side, so the
     cleaning runs once per raw spelling; the sketch then counts cleaned units.
-    With lg_config_k = 12 the relative standard error is about 1.6%, and sets
-    of up to a few hundred units are counted exactly.
+    With lg_config_k = 15 the relative standard error is about 0.6%, and sets
+    of up to a few thousand units are counted all but exactly.
     """
     pairs = drop_subtotal_rows(reports.select("state_ut", "district"), "district", keep_null=False).distinct()
     cleaned = pairs.select(canonical_region("state_ut").alias("region"), canonical_unit("district").alias("unit"))

@@ -225,7 +225,7 @@ REGION_TOTALS_SQL = (
 )
 REGION_YEAR_TREND_SQL = (
     "WITH " + MATRIX_ROWS_CTE + ", s AS (SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, year, "
-    "CAST(sum(crime_count) AS BIGINT) AS total FROM kr WHERE year IS NOT NULL GROUP BY 1, 2) "
+    "CAST(coalesce(sum(crime_count), 0) AS BIGINT) AS total FROM kr WHERE year IS NOT NULL GROUP BY 1, 2) "
     "SELECT region, year, total, CAST(total - lag(total) OVER (PARTITION BY region ORDER BY year) AS BIGINT) AS change FROM s"
 )
 DEDUPE_RISK_PROFILE_SQL = "WITH " + _PROFILE + " SELECT region, unit, risk_level, cluster_id, profile_key FROM deduped"

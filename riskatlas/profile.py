@@ -7,8 +7,6 @@ their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # The five incident categories used as tiering features, in vector order.
 CATEGORIES: tuple[str, ...] = (
     "THEFT",
@@ -48,24 +46,3 @@ def feature_column(category: str) -> str:
 
 
 FEATURES: tuple[str, ...] = tuple(feature_column(c) for c in CATEGORIES)
-
-
-@dataclass(frozen=True)
-class RuleProfile:
-    """Bundle of the defaults above, for callers that pass one object around."""
-
-    categories: tuple[str, ...] = CATEGORIES
-    labels: tuple[str, ...] = TIER_LABELS
-    high_mean: float = HIGH_MEAN
-    medium_mean: float = MEDIUM_MEAN
-    high_volume: int = HIGH_VOLUME
-    medium_volume: int = MEDIUM_VOLUME
-    subtotal_marker: str = SUBTOTAL_MARKER
-    scores: dict[str, int] = field(default_factory=lambda: dict(TIER_SCORES))
-
-    @property
-    def features(self) -> tuple[str, ...]:
-        return tuple(feature_column(c) for c in self.categories)
-
-
-DEFAULT_PROFILE = RuleProfile()

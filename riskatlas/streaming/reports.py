@@ -60,11 +60,13 @@ def _start(df: DataFrame, write, checkpoint: str, mode: str, available_now: bool
 
 
 def matrix_rule_rows(stream: DataFrame, categories=profile.CATEGORIES) -> DataFrame:
-    """Deduplicated submissions under the feature-matrix rules, category cleaned."""
-    rows = stream.dropDuplicates(["report_id"])
-    rows = drop_subtotal_rows(rows, "district", keep_null=False)
+    """Deduplicated submissions under the feature-matrix rules, category cleaned.
+
+    Rows that do not count go first, so the dedupe keeps only the ids of those that do.
+    """
+    rows = drop_subtotal_rows(stream, "district", keep_null=False)
     rows = rows.withColumn("category", canonical_category("crime_type"))
-    return rows.filter(F.col("category").isin(list(categories)))
+    return rows.filter(F.col("category").isin(list(categories))).drop("remarks").dropDuplicates(["report_id"])
 
 
 # Ingest with quarantine.
@@ -177,8 +179,10 @@ def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame
     """Entity totals as of the last batch before batch_id (empty before the first)."""
     try:
         stored = spark.read.parquet(state)
-    except AnalysisException:
-        return spark.createDataFrame([], _ENTITY_STATE)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], _ENTITY_STATE)
+        raise
     last = stored.filter(F.col("batch") < F.lit(batch_id)).agg(F.max("batch").alias("b")).first()["b"]
     if last is None:
         return spark.createDataFrame([], _ENTITY_STATE)
@@ -202,6 +206,14 @@ def _alert_writer(target: str, state: str, bound: int, bucket_seconds: int):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch while it is used several times, so that its state is read once."""
+        batch.persist()
+        try:
+            alert(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("bucket", F.floor(F.unix_seconds("submitted_at") / F.lit(bucket_seconds)))
         rows = rows.withColumn("c", F.coalesce(F.col("crime_count"), F.lit(0)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from riskatlas.operators import ingest as ing
 from riskatlas.operators.incremental import IncrementalIngest, MatrixUpsert
@@ -116,6 +117,27 @@ def test_upsert_equals_full_build(spark, scratch):
     assert sorted(job.matrix().collect()) == sorted(build_feature_matrix(src).collect())
 
 
+def test_nothing_is_lost_when_a_run_dies_before_its_commit(spark, scratch, monkeypatch):
+    """The first load day has no rows for the matrix, so the resumed run writes none."""
+    src = made_up_reports(spark).filter("load_date > '2010-01-01' or district like '%TOTAL'")
+    upsert, ingest = MatrixUpsert(spark, f"{scratch}/m"), IncrementalIngest(spark, f"{scratch}/i", copies_share_load_day=True)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    for job in (upsert, ingest):
+        with monkeypatch.context() as died:
+            died.setattr(job.store, "commit", stop)
+            with pytest.raises(RuntimeError):
+                job.run(src)
+        job.run(src, until=dt.date(2010, 1, 1))
+        job.run(src)
+    assert sorted(upsert.matrix().collect()) == sorted(build_feature_matrix(src).collect())
+    clean, reasons = brute_force(src)
+    assert sorted(r["report_id"] for r in ingest.table("clean").collect()) == sorted(clean)
+    assert sorted(r["report_id"] for r in ingest.table("quarantine").collect()) == sorted(reasons)
+
+
 def test_quality_summary(spark):
     src = made_up_reports(spark)
     q = ing.quality_summary(src).first().asDict()

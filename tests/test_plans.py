@@ -64,3 +64,13 @@ def test_ranking_window_is_partitioned_by_year_and_limited_early(spark, tables_d
     # The rank filter is applied per partition before the shuffle, and again after it.
     limits = [b for b in blocks if "WindowGroupLimit" in b.splitlines()[0]]
     assert any("Partial" in b for b in limits) and any("Final" in b for b in limits)
+
+
+def exchanges(df) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", physical_plan(df), re.M))
+
+
+def test_filters_do_not_shuffle_and_name_lists_shuffle_once(spark, tables_dir):
+    assert exchanges(prepare.drop_subtotal_rows(spark, tables_dir)) == 0
+    assert exchanges(prepare.filter_categories(spark, tables_dir)) == 0
+    assert exchanges(prepare.canonicalize_regions(spark, tables_dir)) == 1

@@ -129,12 +129,11 @@ def test_relative_intensity_zero_max(spark):
 
 def test_year_trend_change(spark):
     rows = spark.createDataFrame(
-        [("A", 2001, 5), ("A", 2003, 9), ("A", 2003, 1), ("A", None, 4), ("B", 2002, 2)],
+        [("A", 2001, 5), ("A", 2003, 9), ("A", 2003, 1), ("A", None, 4), ("B", 2002, 2), ("B", 2003, None), ("B", 2004, 3)],
         "region string, year int, crime_count bigint",
     )
     got = {(r["region"], r["year"]): (r["total"], r["change"]) for r in rep.region_year_trend(rows).collect()}
-    assert got == {("A", 2001): (5, None), ("A", 2003): (10, 5), ("B", 2002): (2, None)}
-
+    assert got == {("A", 2001): (5, None), ("A", 2003): (10, 5), ("B", 2002): (2, None), ("B", 2003): (0, -2), ("B", 2004): (3, 3)}
 
 
 MATRIX = (
