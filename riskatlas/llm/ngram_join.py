@@ -9,12 +9,15 @@ around single shingles. A set is put in the regions of its rarest shingles, as
 many as it takes for two sets that link to meet in one (a fifth of the larger
 set, a ninth of the smaller).
 
-Within a region one document is the pivot. Those close to it are linked with
-it at once, which settles most regions, as only documents of different groups
-still need comparing. In other regions documents are divided into rings by
+Within a region the document with the fewest shingles rarer than the region's
+is the pivot. Edits make rare shingles, so that is the least edited one, and
+the other copies lie around it. Those close to it are linked with it at once,
+which settles most regions, as only documents of different groups still need
+comparing. In other regions documents are divided into rings by
 distance from the pivot, those of the next ring are copied in as they may lie
 just across the border, and each ring is a region of the next round. Regions
-that have become small are compared pair by pair.
+that have become small are compared pair by pair, whole sets only where short
+sketches of them do not rule a link out.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskatlas.llm.common import store, text_of
@@ -38,7 +41,8 @@ CHUNK = 1 << 15
 FILTER_BITS = 1 << 27
 FILTER_CHUNK = 1 << 21
 SMALL_REGION = 40
-ROUNDS = 4
+ROUNDS = 2
+SKETCH = 8
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -140,7 +144,7 @@ def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def shared_regions(signed: DataFrame) -> DataFrame:
-    """region, set_id, n and small of sets that meet another set in a region.
+    """region, set_id, n, place and small of sets that meet another set in a region.
 
     Most shingles occur in one set only. Regions of two sets or more are found
     from the smallest and largest set in each; a filter made of them then
@@ -160,11 +164,11 @@ def shared_regions(signed: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(size)), size)[keep]
             taken = {c: batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles", "n_index")}
             n, rest = taken["n_shingles"], taken["n_shingles"] - at[keep]
-            columns = [region[keep], taken["set_id"], n, at[keep] < taken["n_index"], 9 * rest // 4 - n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "small", "reach"])
+            columns = [region[keep], taken["set_id"], n, at[keep], at[keep] < taken["n_index"], 9 * rest // 4 - n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "place", "small", "reach"])
 
     rows = found.select("set_id", "n_shingles", "n_index", "rare")
-    met = rows.mapInArrow(members, "region long, set_id long, n long, small boolean, reach long").distinct()
+    met = rows.mapInArrow(members, "region long, set_id long, n long, place long, small boolean, reach long").distinct()
     return _within_reach(_within_reach(store(met, "shingle-regions")))
 
 
@@ -179,8 +183,23 @@ def _within_reach(met: DataFrame) -> DataFrame:
     return met.join(reach.filter("_a != _b").select("region", "_reach"), "region").filter("n <= _reach").drop("_reach")
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit of a short table, whether an odd number of shingles falls on it."""
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def sketches_allow_link() -> Column:
+    """Whether sets x and y can link by their sketches, which differ in at most as many bits as the sets in shingles.
+
+    Sets that link differ in at most a ninth of the sum of their sizes.
+    """
+    differing = sum(F.bit_count(F.get("sketch_x", F.lit(i)).bitwiseXOR(F.get("sketch_y", F.lit(i)))) for i in range(SKETCH))
+    return 9 * differing <= F.col("n_x") + F.col("n_y")
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and all shingles of the documents whose doc_id is wanted (column key)."""
+    """set_id, all shingles and their sketch of the documents whose doc_id is wanted (column key)."""
     table = docs.sparkSession.sparkContext.broadcast(membership_filter(wanted))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +209,10 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = [s for s in shingle_sets(texts) if len(s)]
                 names = pa.array(map(_signature, sets), pa.int64())
                 shingles = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([names, shingles], ["set_id", "shingles"])
+                sketches = pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([names, shingles, sketches], ["set_id", "shingles", "sketch"])
 
-    return docs.mapInArrow(whole, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    return docs.mapInArrow(whole, "set_id long, shingles array<long>, sketch array<long>").dropDuplicates(["set_id"])
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,11 +240,12 @@ def _with_groups(regions: DataFrame, links: DataFrame) -> DataFrame:
 def link_sets(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) that join every group of similar sets; links within a group already joined may be left out.
 
-    regions: region, set_id, n (set size) and small (the region counts when the set is the smaller of two).
+    regions: region, set_id, n (set size), place (how many shingles of the set are rarer than the region's) and
+    small (the region counts when the set is the smaller of two).
     """
     links = None
     for turn in range(ROUNDS):
-        pivots = regions.groupBy("region").agg(F.min("set_id").alias("pivot"))
+        pivots = regions.groupBy("region").agg(F.min_by("set_id", F.struct("place", "set_id")).alias("pivot"))
         around = regions.join(pivots, "region")
         distances = store(
             measured(around.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")), sets), "pivot-distances"
@@ -234,10 +255,11 @@ def link_sets(regions: DataFrame, sets: DataFrame) -> DataFrame:
         left = store(_with_groups(regions, links), "open-regions")
         last = turn == ROUNDS - 1
         direct = left if last else left.filter(F.col("members") <= SMALL_REGION)
-        x, y = (direct.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "small", "group")]) for s in "xy")
+        direct = direct.join(sets.select("set_id", "sketch"), "set_id")
+        x, y = (direct.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "small", "group", "sketch")]) for s in "xy")
         pairs = x.join(y, "region").filter(
             "small_x and group_x != group_y and 100 * n_x >= 80 * n_y and (n_x < n_y or n_x = n_y and set_id_x < set_id_y)"
-        )
+        ).filter(sketches_allow_link())
         found = measured(pairs.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")), sets).filter(LINKED)
         links = store(links.union(found.select("a", "b")), "similar-sets")
         large = left.filter(F.col("members") > SMALL_REGION)
@@ -251,7 +273,7 @@ def link_sets(regions: DataFrame, sets: DataFrame) -> DataFrame:
         regions = store(
             ringed.withColumn("to", F.explode(F.array("ring", F.col("ring") - 1)))
             .filter("to >= 0")
-            .select(F.xxhash64("region", "to").alias("region"), "set_id", "n", "small"),
+            .select(F.xxhash64("region", "to").alias("region"), "set_id", "n", "place", "small"),
             "ring-regions",
         )
     return links
