@@ -198,30 +198,44 @@ def sketches_allow_link() -> Column:
     return 9 * differing <= F.col("n_x") + F.col("n_y")
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, all shingles and their sketch of the documents whose doc_id is wanted (column key)."""
+def set_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """set_id, a text with that set and the set's sketch of the documents whose doc_id is wanted (column key).
+
+    Texts take a third of the room of their shingles, so they are what joins move.
+    """
     table = docs.sparkSession.sparkContext.broadcast(membership_filter(wanted))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
             for _, texts in text_blocks([batch.filter(pa.array(may_contain(table.value, ids)))]):
-                sets = [s for s in shingle_sets(texts) if len(s)]
-                names = pa.array(map(_signature, sets), pa.int64())
-                shingles = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
-                sketches = pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([names, shingles, sketches], ["set_id", "shingles", "sketch"])
+                rows = [(_signature(s), _sketch(s)) if len(s) else (None, None) for s in shingle_sets(texts)]
+                names, sketches = (pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.list_(pa.int64()))))
+                yield pa.RecordBatch.from_arrays([names, texts.cast(pa.string()), sketches], ["set_id", "text", "sketch"])
 
-    return docs.mapInArrow(whole, "set_id long, shingles array<long>, sketch array<long>").dropDuplicates(["set_id"])
+    return docs.mapInArrow(whole, "set_id long, text string, sketch array<long>").filter("set_id is not null").dropDuplicates(["set_id"])
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) with the sizes of their intersection and union."""
-    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b"))
-    both = F.size(F.array_intersect("_a", "_b"))
-    sized = pairs.select("a", "b").distinct().join(b, "b").join(a, "a").select("a", "b", both.alias("both"), (F.size("_a") + F.size("_b")).alias("sum"))
-    return sized.select("a", "b", "both", (F.col("sum") - F.col("both")).alias("either"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, own = None, None
+        for batch in batches:
+            both, either = [], []
+            others = (s for _, texts in text_blocks([batch.select(["b", "text_b"])]) for s in shingle_sets(texts))
+            for i, (a, other) in enumerate(zip(batch.column("a").to_pylist(), others)):
+                if a != last:
+                    last, own = a, next(shingle_sets(batch.column("text_a").slice(i, 1)))
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                both.append(shared)
+                either.append(len(own) + len(other) - shared)
+            columns = [batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(either, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "both", "either"])
+
+    a, b = (sets.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    whole = pairs.select("a", "b").distinct().join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
+    return whole.mapInArrow(compare, "a long, b long, both long, either long")
 
 
 LINKED = "100 * both >= 80 * either"
@@ -290,7 +304,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     signed = store(signed_sets(texts, shingle_counts(texts)), "shingle-sets")
     regions = store(shared_regions(signed).drop("reach"), "open-regions")
     first = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("key"))
-    sets = store(full_sets(texts, first.select("key")), "full-sets")
+    sets = store(set_texts(texts, first.select("key")), "set-texts")
     groups = components(link_sets(regions, sets)).withColumnRenamed("node", "set_id")
     named = store(
         signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")),
