@@ -92,22 +92,6 @@ def pivot_long_to_wide(
     return category_sums(rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"), categories)
 
 
-def pivot_present_categories(
-    reports: DataFrame,
-    categories: Sequence[str] = profile.CATEGORIES,
-) -> DataFrame:
-    """Like pivot_long_to_wide, but holding a column only for categories that occur.
-
-    Which categories occur is data-dependent, so this runs one small aggregate
-    to find them; the result is the input of conform_features.
-    """
-    # Copies never add a category, so the probe needs no resend dedupe.
-    labels = reports.select("crime_type").distinct().select(canonical_category("crime_type").alias("category"))
-    present = {r["category"] for r in labels.filter(F.col("category").isin(list(categories))).distinct().collect()}
-    kept = [c for c in categories if c in present]
-    return pivot_long_to_wide(reports, kept)
-
-
 def conform_features(
     df: DataFrame,
     keys: Sequence[str] = profile.KEYS,
@@ -169,7 +153,7 @@ def matrix_rows(
     marker: str = profile.SUBTOTAL_MARKER,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Submissions under the matrix rules, one row per report_id, region still raw.
+    """Submissions under the matrix rules, one row per report_id if there is one, region still raw.
 
     Rows with a NULL or subtotal unit and rows outside the listed categories
     are dropped before the resend dedupe, so the one large shuffle (on
@@ -177,8 +161,9 @@ def matrix_rows(
     count. Columns: report_id, state_ut, district, category, crime_count and
     any extra columns asked for.
     """
+    ids = [c for c in reports.columns if c == "report_id"]
     rows = reports.select(
-        "report_id",
+        *ids,
         "state_ut",
         "district",
         canonical_category("crime_type").alias("category"),
@@ -186,15 +171,17 @@ def matrix_rows(
         *extra,
     )
     rows = drop_subtotal_rows(rows, "district", marker, keep_null=False)
-    return dedupe_reports(rows.filter(F.col("category").isin(list(categories))))
+    rows = rows.filter(F.col("category").isin(list(categories)))
+    return dedupe_reports(rows) if ids else rows
 
 
 def build_feature_matrix(
     reports: DataFrame,
     categories: Sequence[str] = profile.CATEGORIES,
     marker: str = profile.SUBTOTAL_MARKER,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Feature matrix from long category submissions.
+    """Feature matrix from long category submissions, per unit and whatever columns by adds, such as year.
 
     Each submission counts once; rows with a NULL or subtotal unit are dropped;
     the region is cleaned and the unit kept as given; only the listed
@@ -205,12 +192,11 @@ def build_feature_matrix(
     partial aggregation collapses map-side; only that small result gets the
     region cleaning and the final regroup by cleaned region.
     """
-    rows = matrix_rows(reports, categories, marker)
-    per_raw = category_sums(
-        rows, [F.col("state_ut"), F.col("district")], F.col("category"), F.col("crime_count"), categories
-    )
+    rows = matrix_rows(reports, categories, marker, by)
+    keys = [F.col(c) for c in ("state_ut", "district", *by)]
+    per_raw = category_sums(rows, keys, F.col("category"), F.col("crime_count"), categories)
     features = [profile.feature_column(c) for c in categories]
-    return per_raw.groupBy(canonical_region("state_ut").alias("region"), F.col("district").alias("unit")).agg(
+    return per_raw.groupBy(canonical_region("state_ut").alias("region"), F.col("district").alias("unit"), *by).agg(
         *[F.sum(f).cast("bigint").alias(f) for f in features]
     )
 
@@ -288,8 +274,6 @@ def prepare_features(
     Region and unit columns are state_ut and district.
     """
     if "crime_type" in facts.columns and "crime_count" in facts.columns:
-        if "report_id" not in facts.columns:
-            facts = facts.withColumn("report_id", F.monotonically_increasing_id())
         return build_feature_matrix(facts, categories, marker)
     features = [profile.feature_column(c) for c in categories]
     return build_feature_matrix_wide(facts, features, marker)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskatlas import profile
 from riskatlas.functions.names import canonical_category, canonical_region, canonical_unit
 from riskatlas.operators import prepare as ops
 from riskatlas.sources import tables
+from riskatlas.sources.csv import read_typed_csv, write_feature_csv as write_csv
 from riskatlas.sources.writers import write_feature_matrix as write_matrix
 
 FEATURES = list(profile.FEATURES)
@@ -73,8 +75,8 @@ def pivot_long_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw pivot with only present categories, conformed to the five features."""
-    wide = ops.pivot_present_categories(tables.read_crime_reports(spark, tables_dir))
+    """The raw pivot conformed to the five features."""
+    wide = ops.pivot_long_to_wide(tables.read_crime_reports(spark, tables_dir))
     wide = wide.withColumnRenamed("state_ut", "region").withColumnRenamed("district", "unit")
     return ops.conform_features(wide, fill_missing=True)
 
@@ -102,6 +104,11 @@ def build_feature_matrix(spark: SparkSession, tables_dir: str, target: str | Non
     return write_matrix(feature_matrix(spark, tables_dir), target)
 
 
+def unit_year_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature matrix per unit and year; submissions without a year form a row of their own."""
+    return ops.build_feature_matrix(tables.read_crime_reports(spark, tables_dir), by=["year"])
+
+
 def build_feature_matrix_wide(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Build the wide-path feature matrix, write it, read it back."""
     target = target or tables.output_path(spark, "feature_matrix_wide", fresh=True)
@@ -143,9 +150,27 @@ def alias_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_feature_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite a header-CSV copy of the matrix (written twice, one copy left) and read it back typed."""
-    from riskatlas.sources.csv import write_feature_csv as write_csv
-
     target = target or tables.output_path(spark, "feature_matrix_csv", fresh=True)
     matrix = tables.materialize(feature_matrix(spark, tables_dir))
     write_csv(matrix, target)
     return write_csv(matrix, target)
+
+
+# Columns of an upload whose types are known whatever its cells look like.
+UPLOAD_TYPES = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("state_ut", "district", "crime_type")]
+    + [T.StructField(f, T.LongType()) for f in FEATURES]
+)
+UPLOAD_HEADINGS = {"region": "STATE/UT", "unit": "DISTRICT"} | {profile.feature_column(c): c for c in profile.CATEGORIES}
+
+
+def csv_to_feature_matrix(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Turn an uploaded header CSV into the feature matrix, written as a header CSV to target and read back.
+
+    An upload with crime_type and crime_count has one line per category, any other one column per category.
+    Every line counts unless the upload has a report_id. Fails clearly when source is missing.
+    """
+    facts = read_typed_csv(spark, source, UPLOAD_TYPES, digits_only=True)
+    if "crime_count" in facts.columns:
+        facts = facts.withColumn("crime_count", F.col("crime_count").try_cast("bigint"))
+    return write_csv(ops.prepare_features(facts), target, UPLOAD_HEADINGS)

@@ -146,6 +146,10 @@ CONFORM_FEATURES_SQL = (
     "SELECT state_ut AS region, district AS unit, " + _FEATURE_SUMS + " FROM p WHERE category IN " + FIVE + " GROUP BY 1, 2"
 )
 BUILD_FEATURE_MATRIX_SQL = "WITH " + _MATRIX + " SELECT * FROM matrix"
+UNIT_YEAR_MATRIX_SQL = (
+    "WITH " + MATRIX_ROWS_CTE + " SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, district AS unit, year, "
+    + _FEATURE_SUMS + " FROM kr GROUP BY 1, 2, 3"
+)
 SELECT_FEATURE_COLUMNS_SQL = BUILD_FEATURE_MATRIX_SQL
 WRITE_FEATURE_MATRIX_SQL = BUILD_FEATURE_MATRIX_SQL
 WRITE_FEATURE_CSV_SQL = BUILD_FEATURE_MATRIX_SQL

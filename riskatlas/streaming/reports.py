@@ -6,7 +6,7 @@ storage, and can be stopped and started again at any point. Sinks are
 foreachBatch writers that put each micro-batch into its own partition
 (batch=<id>) with dynamic partition overwrite, so a micro-batch replayed
 after a failure replaces its own output instead of adding to it: output is
-exactly once per batch id.
+exactly once per batch id. Running totals are kept as the last two snapshots.
 
 Resends are removed with streaming dropDuplicates on report_id. It has no
 watermark on purpose: a copy is removed however late it comes, and no row is
@@ -53,6 +53,22 @@ def _batch_writer(target: str, partitions: tuple[str, ...] = ()):
     return write
 
 
+def _snapshot_writer(target: str):
+    """Write the latest state over the one before the last, so that the last stays whole until the new one is written."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        (
+            df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+            .withColumn("slot", F.lit(int(batch_id) % 2))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot")
+            .parquet(target)
+        )
+
+    return write
+
+
 def _start(df: DataFrame, write, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -101,7 +117,7 @@ def start_region_year_totals(
     totals = rows.groupBy("state_ut", "year").agg(
         F.sum("crime_count").alias("total"), F.count("*").alias("reports")
     )
-    return _start(totals, _batch_writer(target), checkpoint, "complete", available_now)
+    return _start(totals, _snapshot_writer(target), checkpoint, "complete", available_now)
 
 
 def _latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
@@ -138,7 +154,7 @@ def start_late_arrivals(
         F.sum(F.when(delay > F.lit(bound_days * DAY_MICROS), 1).otherwise(0)).alias("late"),
         F.max(delay).alias("max_delay_micros"),
     )
-    return _start(counts, _batch_writer(target), checkpoint, "complete", available_now)
+    return _start(counts, _snapshot_writer(target), checkpoint, "complete", available_now)
 
 
 def late_arrivals(spark: SparkSession, target: str) -> DataFrame:
@@ -261,7 +277,7 @@ def _alert_writer(target: str, state: str, bound: int, bucket_seconds: int):
             (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("s"), F.lit(0))).cast("bigint").alias("total"),
             (F.coalesce(F.col("alerted"), F.lit(False)) | F.coalesce(F.col("now_alerted"), F.lit(False))).alias("alerted"),
         )
-        _batch_writer(state)(new_state, batch_id)
+        _snapshot_writer(state)(new_state, batch_id)
 
     return write
 

@@ -26,23 +26,19 @@ def as_dict(df, keys=("region", "unit")):
 
 
 def test_long_path_matrix(spark):
-    # The three-state long example, with a constant unit.
     df = reports(
         spark,
         [
-            (1, "A", "D1", 2001, "THEFT", 100),
-            (2, "A", "D1", 2001, "AUTO THEFT", 200),
-            (3, "B", "D1", 2001, "THEFT", 300),
-            (4, "B", "D1", 2001, "BURGLARY", 400),
-            (5, "C", "D1", 2001, "THEFT", 500),
-            (6, "C", "D1", 2001, "OTHER THEFT", 600),
+            (1, "Sikkim", "Upper", 2003, "BURGLARY", 8),
+            (2, "Sikkim", "Upper", 2004, "BURGLARY", 5),
+            (3, "Sikkim", "Lower", 2003, "HURT/GREVIOUS HURT", 21),
+            (4, "Kerala", "Upper", 2003, "OTHER THEFT", 2),
         ],
     )
-    got = as_dict(ops.build_feature_matrix(df))
-    assert got == {
-        ("A", "D1"): (100, 0, 0, 200, 0),
-        ("B", "D1"): (300, 0, 0, 0, 400),
-        ("C", "D1"): (500, 0, 600, 0, 0),
+    assert as_dict(ops.build_feature_matrix(df)) == {
+        ("Sikkim", "Upper"): (0, 0, 0, 0, 13),
+        ("Sikkim", "Lower"): (0, 21, 0, 0, 0),
+        ("Kerala", "Upper"): (0, 0, 2, 0, 0),
     }
 
 

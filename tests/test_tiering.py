@@ -14,14 +14,9 @@ SCHEMA = (
 )
 
 
-def three_states(spark):
+def three_towns(spark):
     return spark.createDataFrame(
-        [
-            ("State1", "D1", 100, 50, 10, 5, 1),
-            ("State2", "D1", 1000, 500, 100, 50, 10),
-            ("State3", "D1", 5000, 2500, 1000, 250, 100),
-        ],
-        SCHEMA,
+        [("Coast", "Quay", 2, 3, 1, 0, 7), ("Plain", "Mill", 4, 9, 2, 6, 8), ("Ridge", "Fort", 12, 30, 9, 8, 20)], SCHEMA
     )
 
 
@@ -37,8 +32,8 @@ def planted(spark, n=60, seed=7):
 
 
 def test_scaler_statistics_match_numpy(spark):
-    stats = {r["feature"]: r for r in tier.scaler_statistics(three_states(spark)).collect()}
-    x = np.array([100, 1000, 5000], dtype=float)
+    stats = {r["feature"]: r for r in tier.scaler_statistics(three_towns(spark)).collect()}
+    x = np.array([2, 4, 12], dtype=float)
     assert stats["THEFT"]["mean"] == pytest.approx(x.mean())
     assert stats["THEFT"]["std"] == pytest.approx(x.std(ddof=1))
     assert stats["THEFT"]["variance"] == pytest.approx(x.var(ddof=1))
@@ -46,10 +41,10 @@ def test_scaler_statistics_match_numpy(spark):
 
 
 def test_z_scores(spark):
-    m = three_states(spark)
+    m = three_towns(spark)
     z = {r["region"]: r["scaled"] for r in tier.standardize(m, tier.fit_scaler(m)).collect()}
-    assert z["State1"][0] == pytest.approx(-0.7412, abs=1e-4)
-    assert z["State3"][0] == pytest.approx(1.1374, abs=1e-4)
+    assert z["Coast"][0] == pytest.approx(-4 / 28**0.5)
+    assert z["Ridge"][0] == pytest.approx(6 / 28**0.5)
 
 
 def test_constant_feature_scales_to_zero(spark):
@@ -58,9 +53,9 @@ def test_constant_feature_scales_to_zero(spark):
     assert all(v[1] == 0.0 for v in z)
 
 
-def test_train_three_states(spark):
-    got = {r["region"]: r["risk_level"] for r in tier.train(three_states(spark)).tiers.collect()}
-    assert got == {"State1": "Low Risk", "State2": "Medium Risk", "State3": "High Risk"}
+def test_train_three_towns(spark):
+    got = {r["region"]: r["risk_level"] for r in tier.train(three_towns(spark)).tiers.collect()}
+    assert got == {"Coast": "Low Risk", "Plain": "Medium Risk", "Ridge": "High Risk"}
 
 
 def test_planted_tiers_recovered_and_bundle_reproduces(spark, scratch):
