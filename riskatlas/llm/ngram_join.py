@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskatlas.llm.common import store, text_of
+from riskatlas.llm.common import store, text_of, unwrap, wrap
 from riskatlas.llm.components import components
 from riskatlas.llm.words import text_blocks, words_of
 
@@ -315,6 +315,20 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_representatives(docs: DataFrame) -> DataFrame:
-    """The documents without those that have a near copy group of a smaller doc_id; rows that share a doc_id go together."""
-    copies = near_copy_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest doc_id, rows without one coming last.
+
+    Rows are told apart by a number of their own, so repeated rows and copies
+    without a doc_id go, and a text of its own stays whatever its doc_id.
+    Wordless texts are no copies of each other and stay.
+    """
+    stored = store(wrap(docs).withColumn("at", F.monotonically_increasing_id()), "numbered-documents")
+    # The upper bits of at are the partition; dense numbers keep the filter of wanted texts selective.
+    parts = stored.agg(F.coalesce(F.max(F.shiftright("at", 33)), F.lit(0)) + 1).first()[0]
+    number = F.col("at").bitwiseAND(F.lit((1 << 33) - 1)) * parts + F.shiftright("at", 33)
+    numbered = stored.select("row", number.alias("number"))
+    groups = near_copy_groups(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "number")
+    kept = groups.join(ids, groups["doc_id"] == ids["number"]).groupBy("component_id").agg(F.min(order).alias("first"))
+    rows = numbered.join(kept.select("first.number").hint("shuffle_hash"), "number", "left_semi")
+    return unwrap(rows, docs.columns)

@@ -75,9 +75,19 @@ def test_odd_rows(odd_docs, odd_rows):
     kept = ngram_join.keep_representatives(odd_docs)
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, _, _ in odd_rows} - {4}
+    assert kept.count() == len(odd_rows) - 2
     assert ngram_join.near_copy_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Made-up texts: a row loaded twice, copies without an id, and an id that two different texts share."""
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(30)) for c in "abcd")
+    rows = [(None, one), (7, one), (3, one), (3, one), (3, two), (5, three), (5, three), (None, four), (None, four), (8, None)]
+    docs = make_docs(spark, [(i, t, "s") for i, t in rows]).repartition(3)
+    kept = [(r.doc_id, r.text) for r in ngram_join.keep_representatives(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (3, two), (5, three), (None, four), (8, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
