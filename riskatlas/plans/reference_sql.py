@@ -362,3 +362,48 @@ SCORE_WITH_MODEL_SQL = (
     "best AS (SELECT *, row_number() OVER (PARTITION BY region, unit ORDER BY dist, cluster_id) AS k FROM d) "
     "SELECT region, unit, CAST(cluster_id AS INTEGER) AS cluster_id, risk_level FROM best WHERE k = 1"
 )
+
+# Upkeep jobs. Names are compared in all pairs here.
+SUGGEST_UNIT_ALIASES_SQL = (
+    "WITH " + _TOTALS + " SELECT a.region, a.unit AS unit_a, b.unit AS unit_b, a.total AS total_a, b.total AS total_b "
+    "FROM totals a JOIN totals b ON a.region = b.region AND a.unit < b.unit AND abs(length(a.unit) - length(b.unit)) < 2 "
+    "AND damerau_levenshtein(a.unit, b.unit) = 1"
+)
+MISSING_RETURNS_SQL = (
+    "WITH y AS (SELECT DISTINCT " + fill(REGION_SQL, c="state_ut") + " AS region, " + fill(UNIT_SQL, c="district")
+    + " AS unit, year FROM crime_reports WHERE district IS NOT NULL AND NOT contains(upper(district), 'TOTAL') AND year IS NOT NULL), "
+    "gaps AS (SELECT region, unit, year, (SELECT max(e.year) FROM y e WHERE e.region = y.region AND e.unit = y.unit "
+    "AND e.year < y.year) AS before FROM y) "
+    "SELECT region, unit, before + 1 AS first_missing, year - 1 AS last_missing FROM gaps WHERE year > before + 1"
+)
+TIER_HISTORY_SQL = (
+    "WITH k AS (SELECT *, " + fill(REGION_SQL, c="split_part(profile_key, '|', 1)") + " AS region, "
+    + fill(UNIT_SQL, c="substr(profile_key, strpos(profile_key, '|') + 1)") + " AS unit, exported_at AT TIME ZONE 'UTC' AS seen "
+    "FROM risk_profile_exports WHERE contains(profile_key, '|')), "
+    "one AS (SELECT DISTINCT ON (region, unit, seen) region, unit, seen, risk_level FROM k ORDER BY region, unit, seen, profile_key DESC, entry_id DESC), "
+    "w AS (SELECT *, row_number() OVER p > 1 AND risk_level IS DISTINCT FROM lag(risk_level) OVER p AS changed FROM one "
+    "WINDOW p AS (PARTITION BY region, unit ORDER BY seen)) "
+    "SELECT region, unit, list(seen ORDER BY seen) AS exports, list(risk_level ORDER BY seen) AS levels, "
+    "coalesce(list(seen ORDER BY seen) FILTER (WHERE changed), []) AS changed_at FROM w GROUP BY region, unit"
+)
+RECONCILE_SUBTOTALS_SQL = (
+    "WITH " + _TYPED + ", l AS (SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, year, contains(upper(district), 'TOTAL') AS sub, "
+    "unnest([" + ", ".join(f"{{'m': '{m}', 'v': {m}}}" for m in _MEASURES) + "], recursive := true) FROM typed "
+    "WHERE district IS NOT NULL AND year IS NOT NULL), "
+    "s AS (SELECT DISTINCT region, year, m, v FROM l WHERE sub AND v IS NOT NULL), "
+    "u AS (SELECT region, year, m, coalesce(sum(v), 0) AS t, count(*) - count(v) AS blank FROM l WHERE NOT sub GROUP BY ALL) "
+    "SELECT region, year, m AS measure, s.v AS stated, CAST(coalesce(t, 0) AS BIGINT) AS units_total, coalesce(blank, 0) AS blank_cells, "
+    "CAST(s.v - coalesce(t, 0) AS BIGINT) AS difference FROM s LEFT JOIN u USING (region, year, m)"
+)
+FLAG_UNUSUAL_COUNTS_SQL = (
+    "WITH " + MATRIX_ROWS_CTE + ", k AS (SELECT " + fill(REGION_SQL, c="state_ut") + " AS region, " + fill(UNIT_SQL, c="district")
+    + " AS unit, year, category, crime_count FROM kr WHERE year IS NOT NULL), "
+    "y AS (SELECT DISTINCT region, unit, year FROM k), c AS (SELECT unnest(" + FIVE.replace("(", "[").replace(")", "]") + ") AS category), "
+    "n AS (SELECT y.region, y.unit, c.category, y.year, CAST(coalesce(sum(k.crime_count), 0) AS BIGINT) AS yearly_count "
+    "FROM y CROSS JOIN c LEFT JOIN k ON k.region = y.region AND k.unit = y.unit AND k.year = y.year AND k.category = c.category GROUP BY ALL), "
+    "t AS (SELECT region, unit, category, median(yearly_count) AS typical FROM n GROUP BY ALL), "
+    "s AS (SELECT region, unit, category, any_value(typical) AS typical, median(abs(yearly_count - typical)) AS spread "
+    "FROM n JOIN t USING (region, unit, category) GROUP BY ALL) "
+    "SELECT region, unit, category, year, yearly_count, typical, spread FROM n JOIN s USING (region, unit, category) "
+    "WHERE abs(yearly_count - typical) > 10 * greatest(spread, 1)"
+)

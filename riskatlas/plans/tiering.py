@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskatlas import profile
+from riskatlas.functions.names import canonical_region, canonical_unit
 from riskatlas.functions.values import join_key, split_key
+from riskatlas.operators import model_choice
+from riskatlas.operators import reports as rep
 from riskatlas.operators import tiering as tier
-from riskatlas.plans.prepare import feature_matrix
+from riskatlas.operators.prepare import merge_entity_aliases
+from riskatlas.plans.prepare import feature_matrix, unit_year_matrix
 from riskatlas.sources import bundle as bundle_io
 from riskatlas.sources import tables
+from riskatlas.sources.writers import write_feature_matrix
 from riskatlas.sources.writers import write_risk_profile as write_profile
 
 log = logging.getLogger(__name__)
@@ -99,6 +105,56 @@ def train_and_save(matrix: DataFrame, target: str) -> DataFrame:
     return tiers
 
 
+def tier_unit_years(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Tier every unit in every year with one model over all years, beside its tier in the year before.
+
+    The bundle is saved under target, so later years can be scored with it.
+    """
+    target = target or tables.output_path(spark, "unit_year_tiers", fresh=True)
+    keys = ["region", "unit", "year"]
+    matrix = tables.materialize(unit_year_matrix(spark, tables_dir).filter("year is not null"))
+    result = tier.train(matrix, keys=keys)
+    bundle_io.save_bundle(spark, result.bundle, f"{target}/bundle")
+    before = F.lag("risk_level").over(Window.partitionBy("region", "unit").orderBy("year"))
+    return result.tiers.select(*keys, "cluster_id", "risk_level", before.alias("previous_level"))
+
+
+def compare_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and separation of two to eight clusters over the standardised matrix."""
+    return model_choice.compare_cluster_counts(tables.materialize(standardize_features(spark, tables_dir)))
+
+
+def tier_seed_stability(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Fit the tiers from ten seeds; save the best fit and every entity's tiers under target."""
+    target = target or tables.output_path(spark, "seed_fits", fresh=True)
+    matrix = tables.materialize(feature_matrix(spark, tables_dir))
+    stats = tier.fit_scaler(matrix)
+    fits = model_choice.compare_seeds(tables.materialize(tier.standardize(matrix, stats)))
+    levels = dict(enumerate(profile.TIER_LABELS))
+    bundle_io.save_bundle(spark, tier.ModelBundle(stats, fits.centers[fits.best], levels), f"{target}/bundle")
+    fits.tiers.write.mode("overwrite").parquet(f"{target}/tiers")
+    return fits.summary
+
+
+def refresh_risk_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """From raw submissions to the region report in one run, with newly trained tiers.
+
+    Under target: matrix, the model bundle, tiers, the risk profile, and the report, which is read back.
+    """
+    target = target or tables.output_path(spark, "refresh", fresh=True)
+    matrix = write_feature_matrix(feature_matrix(spark, tables_dir), f"{target}/matrix")
+    tiers = train_and_save(matrix, target)
+    # Both names stay apart here, as a region's name may hold the key's separator.
+    won = tiers.groupBy(canonical_region("region").alias("r"), canonical_unit("unit").alias("u")).agg(
+        F.max_by("risk_level", F.struct("region", "unit")).alias("risk_level")
+    )
+    profiled = tables.materialize(won.select(F.col("r").alias("region"), F.col("u").alias("unit"), "risk_level"))
+    merged = tables.materialize(merge_entity_aliases(matrix))
+    report = rep.region_risk_report(profiled, merged, tables.read_table(spark, tables_dir, "region_registry"))
+    report.write.mode("overwrite").parquet(f"{target}/report")
+    return spark.read.schema(report.schema).parquet(f"{target}/report")
+
+
 def write_risk_profile(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Export the stored profile entries as JSON Lines and read the file back."""
     target = target or tables.output_path(spark, "risk_profile", fresh=True)

@@ -63,6 +63,15 @@ RISK_PROFILE_SCHEMA = T.StructType(
     ]
 )
 
+RISK_PROFILE_EXPORTS_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("profile_key", T.StringType()),
+        T.StructField("risk_level", T.StringType()),
+    ]
+)
+
 LOOKUP_REQUESTS_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -107,6 +116,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "crime_reports": CRIME_REPORTS_SCHEMA,
     "district_counts": DISTRICT_COUNTS_SCHEMA,
     "risk_profile_entries": RISK_PROFILE_SCHEMA,
+    "risk_profile_exports": RISK_PROFILE_EXPORTS_SCHEMA,
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
     "region_registry": REGION_REGISTRY_SCHEMA,
     "saved_queries": SAVED_QUERIES_SCHEMA,

@@ -15,6 +15,7 @@ TABLES = (
     "crime_reports",
     "district_counts",
     "risk_profile_entries",
+    "risk_profile_exports",
     "lookup_requests",
     "region_registry",
     "saved_queries",

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from riskatlas.plans import ingest, prepare, reference_sql, reports, tiering
+from riskatlas.plans import audits, ingest, prepare, reference_sql, reports, tiering
 
-PLAN_MODULES = (prepare, reports, tiering, ingest)
+PLAN_MODULES = (prepare, reports, tiering, ingest, audits)
 HELPERS = {"STRIP_SQL", "CATEGORY_SQL", "REGION_SQL", "UNIT_SQL", "DIGITS_SQL"}
 
 
