@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm import line_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, topk_search, url_filter
+from riskatlas.llm import line_dedup, lm_scoring, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, simhash, topk_search, url_filter
 from riskatlas.sources.tables import read_table
 
 
@@ -81,6 +81,12 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_copy_groups(read_table(spark, tables_dir, "documents"))
 
 
+def group_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the group of documents whose fingerprints nearly agree."""
+    found = simhash.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document; every seventh document by a checksum of its id is held out of training."""
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))

@@ -12,7 +12,7 @@ result can hold, so thousands of copies cost no more than one vector.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,13 +26,13 @@ CELL = 4
 BLOCK = 4096
 
 
-def integer_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and floor(scale * x) of each component; vectors with missing or non-finite parts are left out."""
+def integer_vectors(rows: DataFrame, scale: int = 256, keep: Sequence[Column] = ()) -> DataFrame:
+    """vec_id, the columns to keep and floor(scale * x) of each component; vectors with missing or non-finite parts are left out."""
     x = F.transform("embedding", lambda v: v.cast("double"))
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     whole = F.col("embedding").isNotNull() & ~bad
     return rows.filter(whole & F.col("vec_id").isNotNull()).select(
-        "vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
+        "vec_id", *keep, F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
     )
 
 
