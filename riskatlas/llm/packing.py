@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from riskatlas.llm.common import store, text_of
 from riskatlas.llm.words import text_blocks, words_of
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 300_000
 ENCODED_AT_ONCE = 4096
 RANK_GROUPS = 1024
 
@@ -35,25 +35,32 @@ class WordTokenizer:
     """Token ids of words, as little-endian 32-bit numbers, computed once per distinct word of a block.
 
     Suits tokenizers that treat white-space separated words independently.
-    The first CACHED_WORDS words met, among them the common ones, are kept for later blocks.
+    Words are kept for later blocks in two halves of up to CACHED_WORDS each. When the newer half is full it becomes
+    the older one, and words not met since then are dropped with the half before it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, words: list[str]) -> list[bytes]:
-        missing = [w for w in words if w not in self.known]
-        new: dict[str, bytes] = {}
-        for i in range(0, len(missing), ENCODED_AT_ONCE):
-            part = missing[i : i + ENCODED_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            new |= {w: array("I", e.ids).tobytes() for w, e in zip(part, encoded)}
-        found = [self.known.get(w) or new.get(w, b"") for w in words]
-        for w in missing[: max(0, CACHED_WORDS - len(self.known))]:
-            self.known[w] = new[w]
+        found = list(map(self.newer.get, words))
+        open_ = [i for i, ids in enumerate(found) if ids is None]
+        missing = []
+        for i in open_:
+            found[i] = self.older.get(words[i])
+            if found[i] is None:
+                missing.append(i)
+        for start in range(0, len(missing), ENCODED_AT_ONCE):
+            part = missing[start : start + ENCODED_AT_ONCE]
+            for i, e in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
+                found[i] = array("I", e.ids).tobytes()
+        if len(self.newer) + len(open_) > CACHED_WORDS:
+            self.older, self.newer = self.newer, {}
+        self.newer |= {words[i]: found[i] for i in open_[:CACHED_WORDS]}
         return found
 
 
@@ -66,20 +73,22 @@ def word_tokenizer(path: str) -> WordTokenizer:
 def _pieces(doc_ids: pa.Array, texts: pa.Array, tokenizer: WordTokenizer, end_id: int, length: int) -> pd.DataFrame:
     word_index, word_counts, vocabulary = words_of(texts)
     ids = tokenizer.ids(vocabulary.to_pylist())
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
     flat = np.frombuffer(b"".join(ids), dtype="<u4")
-    starts = np.cumsum(sizes) - sizes
-    doc_words = np.concatenate([[0], np.cumsum(word_counts)])
-    rows = []
-    for doc, (a, b) in enumerate(zip(doc_words[:-1], doc_words[1:])):
-        own = word_index[a:b]
-        n = sizes[own]
-        total = int(n.sum())
-        tokens = np.full(total + 1, end_id, dtype="<u4")
-        tokens[:total] = flat[np.repeat(starts[own] - (np.cumsum(n) - n), n) + np.arange(total)]
-        for piece, start in enumerate(range(0, total + 1, length)):
-            part = tokens[start : start + length]
-            rows.append((doc, piece, start, len(part), zlib.crc32(part)))
+    del ids
+    # The ids of all words in a row: each word's place among the distinct ids, counted on from its first id.
+    n = sizes[word_index]
+    ends = np.cumsum(n)
+    first = (np.cumsum(sizes) - sizes)[word_index] - (ends - n)
+    tokens = flat[np.repeat(first.astype(np.int32), n) + np.arange(len(first) and ends[-1], dtype=np.int32)]
+    stops = np.concatenate([[0], ends])[np.cumsum(word_counts)]
+    tokens = np.insert(tokens, stops, end_id).astype("<u4", copy=False)
+    rows, begin = [], 0
+    for doc, end in enumerate((stops + np.arange(1, len(stops) + 1)).tolist()):
+        for piece, at in enumerate(range(begin, end, length)):
+            part = tokens[at : min(at + length, end)]
+            rows.append((doc, piece, at - begin, len(part), zlib.crc32(part)))
+        begin = end
     table = pd.DataFrame(rows, columns=["doc", "piece", "start", "length", "ids_crc32"])
     table.insert(0, "doc_id", doc_ids.take(pa.array(table.pop("doc"))).to_pandas(types_mapper=pd.ArrowDtype))
     return table

@@ -12,7 +12,10 @@ BLOCK_BYTES = 16_000_000
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The first two columns of the batches, in blocks of bounded text size; a longer single text is a block."""
+    """The first two columns of the batches, in blocks of bounded text size; a longer single text is a block.
+
+    Memory that a block no longer needs is given back, as workers live on between tasks beside the JVM.
+    """
     for batch in batches:
         texts = batch.column(1).cast(pa.large_string())
         size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -22,6 +25,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, p
             end = max(start + 1, int(np.searchsorted(size, done + BLOCK_BYTES, "right")))
             yield batch.column(0).slice(start, end - start), texts.slice(start, end - start)
             start = end
+            pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
