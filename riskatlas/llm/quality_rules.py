@@ -22,6 +22,7 @@ from riskatlas.llm.common import SPACE, WORD, bind, store, text_of
 
 REPEAT_WINDOW = 5
 BINS = 32
+LEARNED_FROM = 30_000
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -214,11 +215,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return statistics.withColumn("base_failed", fails_base_rule()).withColumn("kept", ~fails_base_rule() & keeps(rules))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, learned_from: int = LEARNED_FROM) -> DataFrame:
     """The documents that both the base rule and the learned rules keep, unchanged.
 
-    The verdict is computed where the text is read, so texts are not shuffled.
+    Rules are learned from learned_from labelled documents at most, picked by
+    a hash of their ids, so only these need statistics beforehand and their
+    ids are few enough to send to every task. The verdict is computed where
+    the text is read, so texts are not shuffled. Repeated rows are judged
+    alike; an empty table stays empty.
     """
-    rules = learn_rules(text_statistics(docs), labels)
+    graded = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    picked = store(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(learned_from), "learning-labels")
+    learning = docs.select("doc_id", "text").join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi")
+    rules = learn_rules(text_statistics(learning), picked)
     statistics = F.struct(*[v.alias(k) for k, v in statistics_of(text_of()).items()])
     return docs.filter(bind(statistics, lambda s: ~fails_base_rule(s.getField) & keeps(rules, s.getField)))
