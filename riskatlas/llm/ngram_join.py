@@ -23,6 +23,7 @@ sketches of them do not rule a link out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -99,7 +100,7 @@ def _signature(shingles: np.ndarray) -> int:
 
 
 def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_id and the rarest shingles of each document, n_index of them for the smaller side."""
+    """doc_id, n_shingles, set_id, a sketch and the rarest shingles of each document, n_index of them for the smaller side."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
@@ -107,15 +108,15 @@ def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
             for own in shingle_sets(texts):
                 n = len(own)
                 if not n:
-                    rows.append((0, None, [], 0))
+                    rows.append((0, None, None, [], 0))
                     continue
                 order = np.lexsort((own, frequency[(own % np.uint64(COUNTERS)).astype(np.int64)]))
                 probe, index = n - -(-4 * n // 5) + 1, n - -(-8 * n // 9) + 1
-                rows.append((n, _signature(own), own[order[:probe]].astype(np.int64), index))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32()))]
-            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "set_id", "rare", "n_index"])
+                rows.append((n, _signature(own), _sketch(own), own[order[:probe]].astype(np.int64), index))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()))]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "set_id", "sketch", "rare", "n_index"])
 
-    return docs.mapInArrow(rarest, "doc_id long, n_shingles long, set_id long, rare array<long>, n_index int")
+    return docs.mapInArrow(rarest, "doc_id long, n_shingles long, set_id long, sketch array<long>, rare array<long>, n_index int")
 
 
 def membership_filter(keys: DataFrame) -> np.ndarray:
@@ -143,16 +144,22 @@ def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
+def _half(key: str) -> Column:
+    """The lower 32 bits of a hash."""
+    return F.col(key).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def shared_regions(signed: DataFrame) -> DataFrame:
     """region, set_id, n, place and small of sets that meet another set in a region.
 
-    Most shingles occur in one set only. Regions of two sets or more are found
-    from the smallest and largest set in each; a filter made of them then
-    drops the others where they are read, before members are shuffled.
+    Most shingles occur in one document only. Those that occur twice are found
+    by counting half of each hash, as nothing else needs to be shuffled for
+    that; a filter made of them then drops the others where they are read,
+    before members are shuffled.
     """
     found = signed.filter("set_id is not null and doc_id is not null")
-    ends = found.select("set_id", F.explode("rare").alias("key")).groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-    table = found.sparkSession.sparkContext.broadcast(membership_filter(ends.filter("a != b").select("key")))
+    twice = found.select(F.explode("rare").alias("key")).groupBy(_half("key").alias("key")).count().filter("count > 1")
+    table = found.sparkSession.sparkContext.broadcast(membership_filter(twice.select("key")))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +167,7 @@ def shared_regions(signed: DataFrame) -> DataFrame:
             size = pc.list_value_length(rare).to_numpy(zero_copy_only=False).astype(np.int64)
             region = rare.flatten().to_numpy(zero_copy_only=False)
             at = np.arange(len(region)) - np.repeat(np.cumsum(size) - size, size)
-            keep = may_contain(table.value, region)
+            keep = may_contain(table.value, region & 0xFFFFFFFF)
             row = np.repeat(np.arange(len(size)), size)[keep]
             taken = {c: batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles", "n_index")}
             n, rest = taken["n_shingles"], taken["n_shingles"] - at[keep]
@@ -199,7 +206,7 @@ def sketches_allow_link() -> Column:
 
 
 def set_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, a text with that set and the set's sketch of the documents whose doc_id is wanted (column key).
+    """set_id and a text with that set of the documents whose doc_id is wanted (column key).
 
     Texts take a third of the room of their shingles, so they are what joins move.
     """
@@ -209,33 +216,48 @@ def set_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
             for _, texts in text_blocks([batch.filter(pa.array(may_contain(table.value, ids)))]):
-                rows = [(_signature(s), _sketch(s)) if len(s) else (None, None) for s in shingle_sets(texts)]
-                names, sketches = (pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.list_(pa.int64()))))
-                yield pa.RecordBatch.from_arrays([names, texts.cast(pa.string()), sketches], ["set_id", "text", "sketch"])
-
-    return docs.mapInArrow(whole, "set_id long, text string, sketch array<long>").filter("set_id is not null").dropDuplicates(["set_id"])
-
-
-def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) with the sizes of their intersection and union."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, own = None, None
-        for batch in batches:
-            both, either = [], []
-            others = (s for _, texts in text_blocks([batch.select(["b", "text_b"])]) for s in shingle_sets(texts))
-            for i, (a, other) in enumerate(zip(batch.column("a").to_pylist(), others)):
-                if a != last:
-                    last, own = a, next(shingle_sets(batch.column("text_a").slice(i, 1)))
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                both.append(shared)
-                either.append(len(own) + len(other) - shared)
-            columns = [batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(either, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "both", "either"])
-
-    a, b = (sets.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    whole = pairs.select("a", "b").distinct().join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
-    return whole.mapInArrow(compare, "a long, b long, both long, either long")
+                names = pa.array([_signature(s) if len(s) else None for s in shingle_sets(texts)], pa.int64())
+                yield pa.RecordBatch.from_arrays([names, texts.cast(pa.string())], ["set_id", "text"])
+
+    return docs.mapInArrow(whole, "set_id long, text string").filter("set_id is not null").dropDuplicates(["set_id"])
+
+
+@dataclass(frozen=True)
+class Sets:
+    """The documents, and for each set (table known) its size n, its sketch and the key of a document that has it."""
+
+    docs: DataFrame
+    known: DataFrame
+
+    def possible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that can link by their sizes and sketches."""
+        x, y = (self.known.select(F.col("set_id").alias(c), *[F.col(k).alias(f"{k}_{side}") for k in ("n", "sketch")]) for c, side in ("ax", "by"))
+        sizes = "100 * least(n_x, n_y) >= 80 * greatest(n_x, n_y)"
+        return pairs.select("a", "b").distinct().join(x, "a").join(y, "b").filter(sizes).filter(sketches_allow_link()).select("a", "b")
+
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        """Distinct pairs (a, b) with the sizes of their intersection and union; only their own texts are moved."""
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            last, own = None, None
+            for batch in batches:
+                both, either = [], []
+                others = (s for _, texts in text_blocks([batch.select(["b", "text_b"])]) for s in shingle_sets(texts))
+                for i, (a, other) in enumerate(zip(batch.column("a").to_pylist(), others)):
+                    if a != last:
+                        last, own = a, next(shingle_sets(batch.column("text_a").slice(i, 1)))
+                    shared = len(np.intersect1d(own, other, assume_unique=True))
+                    both.append(shared)
+                    either.append(len(own) + len(other) - shared)
+                columns = [batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(either, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "both", "either"])
+
+        pairs = store(pairs.select("a", "b").distinct(), "set-pairs")
+        ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+        texts = set_texts(self.docs, self.known.join(ends, "set_id").select("key"))
+        a, b = (texts.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+        whole = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
+        return whole.mapInArrow(compare, "a long, b long, both long, either long")
 
 
 LINKED = "100 * both >= 80 * either"
@@ -251,7 +273,7 @@ def _with_groups(regions: DataFrame, links: DataFrame) -> DataFrame:
     return named.join(open_.filter("_a != _b").select("region", "members"), "region")
 
 
-def link_sets(regions: DataFrame, sets: DataFrame) -> DataFrame:
+def link_sets(regions: DataFrame, sets: Sets) -> DataFrame:
     """Links (a, b) that join every group of similar sets; links within a group already joined may be left out.
 
     regions: region, set_id, n (set size), place (how many shingles of the set are rarer than the region's) and
@@ -261,29 +283,27 @@ def link_sets(regions: DataFrame, sets: DataFrame) -> DataFrame:
     for turn in range(ROUNDS):
         pivots = regions.groupBy("region").agg(F.min_by("set_id", F.struct("place", "set_id")).alias("pivot"))
         around = regions.join(pivots, "region")
-        distances = store(
-            measured(around.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")), sets), "pivot-distances"
-        )
-        close = distances.filter(LINKED).select("a", "b")
+        near = around.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+        close = sets.measured(sets.possible(near)).filter(LINKED).select("a", "b")
         links = store(close if links is None else links.union(close), "similar-sets")
         left = store(_with_groups(regions, links), "open-regions")
         last = turn == ROUNDS - 1
         direct = left if last else left.filter(F.col("members") <= SMALL_REGION)
-        direct = direct.join(sets.select("set_id", "sketch"), "set_id")
+        direct = direct.join(sets.known.select("set_id", "sketch"), "set_id")
         x, y = (direct.select("region", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "small", "group", "sketch")]) for s in "xy")
         pairs = x.join(y, "region").filter(
             "small_x and group_x != group_y and 100 * n_x >= 80 * n_y and (n_x < n_y or n_x = n_y and set_id_x < set_id_y)"
         ).filter(sketches_allow_link())
-        found = measured(pairs.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")), sets).filter(LINKED)
+        found = sets.measured(pairs.select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b"))).filter(LINKED)
         links = store(links.union(found.select("a", "b")), "similar-sets")
         large = left.filter(F.col("members") > SMALL_REGION)
         if last or large.isEmpty():
             return links
         # Two sets that link are in the same ring around the pivot or in neighbouring ones.
         ring = F.expr("int(5 * (either - both) div either)")
-        ringed = large.join(pivots, "region").join(
-            distances.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), ring.alias("ring")), ["pivot", "set_id"]
-        )
+        placed = large.join(pivots, "region")
+        distances = sets.measured(placed.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
+        ringed = placed.join(distances.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), ring.alias("ring")), ["pivot", "set_id"])
         regions = store(
             ringed.withColumn("to", F.explode(F.array("ring", F.col("ring") - 1)))
             .filter("to >= 0")
@@ -303,8 +323,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     signed = store(signed_sets(texts, shingle_counts(texts)), "shingle-sets")
     regions = store(shared_regions(signed).drop("reach"), "open-regions")
-    first = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("key"))
-    sets = store(set_texts(texts, first.select("key")), "set-texts")
+    first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "sketch", F.col("doc_id").alias("key")), "doc_id")
+    met = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(first.alias("first"))
+    sets = Sets(texts, store(met.select("set_id", "first.*"), "known-sets"))
     groups = components(link_sets(regions, sets)).withColumnRenamed("node", "set_id")
     named = store(
         signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn("_group", F.coalesce("component", "set_id")),
