@@ -122,25 +122,29 @@ def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
 def membership_filter(keys: DataFrame) -> np.ndarray:
     """Bits that tell which 64-bit keys (column key) may be present: all that are, and few others.
 
-    The size is fixed, so it can be sent to every task. With more keys it lets more others pass, which costs time only.
+    There are at least 64 bits a key up to a bound, so it can be sent to every task. With still more keys it lets
+    more others pass, which costs time only.
     """
+    keys = store(keys.select("key"), "filter-keys")
+    size = min(FILTER_BITS, 1 << max(10, (64 * keys.count()).bit_length()))
+    width = min(size, FILTER_CHUNK)
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(FILTER_CHUNK, np.uint8)
-        bits[part["bit"].to_numpy() % FILTER_CHUNK] = 1
-        return pd.DataFrame({"chunk": part["bit"][:1] // FILTER_CHUNK, "bits": [np.packbits(bits).tobytes()]})
+        bits = np.zeros(width, np.uint8)
+        bits[part["bit"].to_numpy() % width] = 1
+        return pd.DataFrame({"chunk": part["bit"][:1] // width, "bits": [np.packbits(bits).tobytes()]})
 
-    bit = F.pmod("key", F.lit(FILTER_BITS))
-    parts = keys.select(bit.alias("bit")).distinct().groupBy(F.floor(F.col("bit") / FILTER_CHUNK)).applyInPandas(pack, "chunk long, bits binary")
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    bit = F.pmod("key", F.lit(size))
+    parts = keys.select(bit.alias("bit")).distinct().groupBy(F.floor(F.col("bit") / width)).applyInPandas(pack, "chunk long, bits binary")
+    table = np.zeros(size // 8, np.uint8)
     for r in parts.collect():
-        start = r["chunk"] * FILTER_CHUNK // 8
-        table[start : start + FILTER_CHUNK // 8] = np.frombuffer(r["bits"], np.uint8)
+        start = r["chunk"] * width // 8
+        table[start : start + width // 8] = np.frombuffer(r["bits"], np.uint8)
     return table
 
 
 def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys % FILTER_BITS
+    bit = keys % (8 * len(table))
     return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
@@ -284,7 +288,8 @@ def link_sets(regions: DataFrame, sets: Sets) -> DataFrame:
         pivots = regions.groupBy("region").agg(F.min_by("set_id", F.struct("place", "set_id")).alias("pivot"))
         around = regions.join(pivots, "region")
         near = around.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
-        close = sets.measured(sets.possible(near)).filter(LINKED).select("a", "b")
+        known = store(sets.measured(sets.possible(near)), "pivot-distances")
+        close = known.filter(LINKED).select("a", "b")
         links = store(close if links is None else links.union(close), "similar-sets")
         left = store(_with_groups(regions, links), "open-regions")
         last = turn == ROUNDS - 1
@@ -302,7 +307,8 @@ def link_sets(regions: DataFrame, sets: Sets) -> DataFrame:
         # Two sets that link are in the same ring around the pivot or in neighbouring ones.
         ring = F.expr("int(5 * (either - both) div either)")
         placed = large.join(pivots, "region")
-        distances = sets.measured(placed.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
+        others = placed.filter("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+        distances = known.union(sets.measured(others.join(known, ["a", "b"], "left_anti")))
         ringed = placed.join(distances.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), ring.alias("ring")), ["pivot", "set_id"])
         regions = store(
             ringed.withColumn("to", F.explode(F.array("ring", F.col("ring") - 1)))
