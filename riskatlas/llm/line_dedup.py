@@ -1,12 +1,14 @@
 """Remove passages that repeat an earlier document, found by windows of three lines.
 
-Texts are cut into lines: at line breaks, and inside long paragraphs after
-sentence ends. Every three consecutive lines form a window, hashed into one
-number. A window seen before, in a document with a smaller id or further up in
-the same one, is a repeat; the lines under overlapping repeats are merged and
-removed. The first place of any line is never removed, so no line is lost to
-the corpus. All rows of a common passage are counted map-side and joined by
-hash, so one passage in many documents does not gather in one task.
+Texts are cut into lines: at line breaks, and before words that begin with
+one of a few letters. Such cuts depend on the words alone, so a passage is cut
+alike wherever it stands, also in the middle of a sentence. Every three
+consecutive lines form a window, hashed into one number. A window seen before,
+in a document with a smaller id or further up in the same one, is a repeat;
+the lines under overlapping repeats are merged, and a run of them goes if it
+is long enough to be a passage. The first place of a passage stays. Windows
+are counted map-side and the repeated ones written as a table, so that Spark
+can split the join where one passage fills much of the corpus.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskatlas.llm.common import ASCII_SPACE, bind, store, text_of, unwrap, wrap
+from riskatlas.llm.common import ASCII_SPACE, WORD, bind, store, text_of, unwrap, wrap
 
-LINE_ENDS = r"(?<=\n)|(?<=[.!?]\x20)"
+# About one word in five begins with one of these letters, in each of several languages.
+LINE_ENDS = r"(?<=\n)|(?<=\x20)(?=[a-d])"
 WINDOW = 3
 
 
@@ -57,36 +60,49 @@ def _windows(pieces: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text hash and the numbers of the lines that repeat earlier ones, per affected document."""
+    """doc_id, text checksum and the sorted numbers of the lines that repeat earlier ones, per affected document."""
     windows = store(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(bind(split_lines(text_of()), _windows)).alias("x"))
-        .select("doc_id", "text_hash", "x.*"),
+        docs.select("doc_id", F.crc32(text_of()).alias("text_crc"), F.explode(bind(split_lines(text_of()), _windows)).alias("x"))
+        .select("doc_id", "text_crc", "x.*"),
         "line-windows",
     )
-    shared = windows.groupBy("w").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    later = windows.join(shared.drop("last"), "w", "left").filter("again or doc_id > first")
+    counts = windows.groupBy("w").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    repeated = store(counts.filter("n > 1").select("w", "first"), "repeated-windows")
+    later = windows.join(repeated, "w").filter("again or doc_id > first")
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + WINDOW - 1))))
-    return later.groupBy("doc_id", "text_hash").agg(covered.alias("covered"))
+    return later.groupBy("doc_id", "text_crc").agg(F.array_sort(covered).alias("covered"))
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
-    """The documents with repeated lines removed from text, plus n_removed, the number of lines taken out.
+def _passages(pieces: Column, filled: Column, covered: Column, min_words: int) -> Column:
+    """Indexes of the pieces in runs of covered lines that hold min_words words or reach over three lines of text."""
+    starts = F.filter(covered, lambda x, i: (i == 0) | (F.get(covered, i - 1) != x - 1))
+    ends = F.filter(covered, lambda x, i: (i == F.size(covered) - 1) | (F.get(covered, i + 1) != x + 1))
+    runs = F.zip_with(starts, ends, lambda a, b: F.slice(filled, a + 1, b - a + 1))
+    text = lambda run: F.array_join(F.transform(run, lambda i: F.get(pieces, i)), "")
+    long = lambda t: (F.regexp_count(t, F.lit(WORD)) >= min_words) | (F.regexp_count(t, F.lit("\n")) >= WINDOW - 1)
+    return F.flatten(F.filter(runs, lambda run: bind(text(run), long)))
 
-    Texts with fewer than three lines, NULL and empty texts stay as they are.
-    Rows that share a doc_id do not remove each other's lines, and rows
-    without a doc_id lose only what they repeat themselves. Text without
-    repeats comes back unchanged, character for character.
+
+def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """The documents with repeated passages removed from text, plus n_removed, the number of lines taken out.
+
+    Repeats of fewer than min_words words stay, unless they reach over three
+    lines of text. Texts with fewer than
+    three lines, NULL and empty texts stay as they are. Rows that share a
+    doc_id do not remove each other's lines, and rows without a doc_id lose
+    only what they repeat themselves. Text without repeats comes back
+    unchanged, character for character; an empty table gives an empty one.
     """
     covered = repeated_lines(docs)
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.crc32(F.coalesce("row.text", F.lit(""))) == F.col("text_crc"))
     text = F.col("row.text")
 
     def clean(pieces: Column) -> Column:
-        filled = _filled(pieces)
-        gone = bind(filled, lambda f: F.transform(F.col("covered"), lambda i: F.get(f, i)))
-        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), gone)
-        return F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "")
-
-    cleaned = F.when(F.col("covered").isNull(), text).otherwise(bind(split_lines(F.coalesce(text, F.lit(""))), clean))
-    joined = wrap(docs).join(covered.hint("shuffle_hash"), same, "left")
-    return unwrap(joined, docs.columns, text=cleaned, n_removed=F.coalesce(F.size("covered"), F.lit(0)))
+        gone = bind(_filled(pieces), lambda f: bind(F.col("covered"), lambda c: _passages(pieces, f, c, min_words)))
+        kept = lambda g: F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), g)
+        left = lambda g: F.array_join(F.transform(kept(g), lambda i: F.get(pieces, i)), "")
+        return bind(gone, lambda g: F.struct(left(g).alias("text"), F.size(g).alias("n")))
+
+    cleaned = F.when(F.col("covered").isNotNull(), bind(split_lines(F.coalesce(text, F.lit(""))), clean))
+    joined = wrap(docs).join(covered.hint("shuffle_hash"), same, "left").select("row", cleaned.alias("new"))
+    return unwrap(joined, docs.columns, text=F.coalesce("new.text", text), n_removed=F.coalesce("new.n", F.lit(0)))
