@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from riskatlas.llm.common import ASCII_SPACE, WORD, bind, store, text_of, unwrap, wrap
 
-# About one word in five begins with one of these letters, in each of several languages.
-LINE_ENDS = r"(?<=\n)|(?<=\x20)(?=[a-d])"
+# After a line break, and before words that begin with a letter which starts about one word in five in several languages.
+LINE_ENDS = r"(?<=[\n\x20])(?:(?<=\n)|(?=[a-d]))"
 WINDOW = 3
 
 
@@ -35,42 +35,35 @@ def _filled(pieces: Column) -> Column:
 
 
 def _windows(pieces: Column) -> Column:
-    """(window hash, number of its first line, seen further up in this text) of a text's windows."""
-    lines = F.transform(_filled(pieces), lambda i: F.xxhash64(F.btrim(F.get(pieces, i), F.lit(ASCII_SPACE))))
+    """The hashes of a text's windows, in the order of their first lines."""
+    lines = F.filter(F.transform(pieces, lambda x: F.btrim(x, F.lit(ASCII_SPACE))), lambda x: x != "")
 
     def windows(h: Column) -> Column:
-        starts = F.when(F.size(h) >= WINDOW, F.sequence(F.lit(0), F.size(h) - WINDOW)).otherwise(
-            F.array().cast("array<int>")
-        )
-        return F.array_sort(
-            F.transform(
-                starts, lambda i: F.struct(F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]).alias("w"), i.alias("at"))
-            )
-        )
-
-    def flagged(s: Column) -> Column:
-        return F.transform(
-            s,
-            lambda x, i: F.struct(
-                x["w"].alias("w"), x["at"].alias("at"), F.coalesce(F.get(s, i - 1)["w"] == x["w"], F.lit(False)).alias("again")
-            ),
-        )
-
-    return bind(bind(lines, windows), flagged)
+        each = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, WINDOW)]))
+        return F.slice(each, F.lit(1), F.greatest(F.size(h) - WINDOW + 1, F.lit(0)))
+
+    return bind(F.transform(lines, lambda x: F.xxhash64(x)), windows)
+
+
+def _covered(found: Column) -> Column:
+    """Sorted numbers of the lines under repeats, from a document's shared windows (w, at, later)."""
+    repeats = lambda s: F.filter(s, lambda x, i: x["later"] | F.coalesce(F.get(s, i - 1)["w"] == x["w"], F.lit(False)))
+    lines = lambda s: F.flatten(F.transform(repeats(s), lambda x: F.sequence(x["at"], x["at"] + WINDOW - 1)))
+    return F.array_sort(F.array_distinct(bind(F.array_sort(found), lines)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text checksum and the sorted numbers of the lines that repeat earlier ones, per affected document."""
     windows = store(
-        docs.select("doc_id", F.crc32(text_of()).alias("text_crc"), F.explode(bind(split_lines(text_of()), _windows)).alias("x"))
-        .select("doc_id", "text_crc", "x.*"),
+        docs.select("doc_id", F.crc32(text_of()).alias("text_crc"), F.posexplode(_windows(split_lines(text_of()))).alias("at", "w")),
         "line-windows",
     )
     counts = windows.groupBy("w").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     repeated = store(counts.filter("n > 1").select("w", "first"), "repeated-windows")
-    later = windows.join(repeated, "w").filter("again or doc_id > first")
-    covered = F.array_distinct(F.flatten(F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + WINDOW - 1))))
-    return later.groupBy("doc_id", "text_crc").agg(F.array_sort(covered).alias("covered"))
+    later = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    shared = windows.join(repeated, "w").select("doc_id", "text_crc", F.struct("w", "at", later.alias("later")).alias("x"))
+    covered = shared.groupBy("doc_id", "text_crc").agg(_covered(F.collect_set("x")).alias("covered"))
+    return covered.filter(F.size("covered") > 0)
 
 
 def _passages(pieces: Column, filled: Column, covered: Column, min_words: int) -> Column:
