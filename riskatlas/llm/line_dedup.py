@@ -46,7 +46,7 @@ def _windows(pieces: Column) -> Column:
 
 
 def _covered(found: Column) -> Column:
-    """Sorted numbers of the lines under repeats, from a document's shared windows (w, at, later)."""
+    """Sorted numbers of the lines under repeats, from a document's shared windows (w, at, later); w is NULL in later ones."""
     repeats = lambda s: F.filter(s, lambda x, i: x["later"] | F.coalesce(F.get(s, i - 1)["w"] == x["w"], F.lit(False)))
     lines = lambda s: F.flatten(F.transform(repeats(s), lambda x: F.sequence(x["at"], x["at"] + WINDOW - 1)))
     return F.array_sort(F.array_distinct(bind(F.array_sort(found), lines)))
@@ -61,7 +61,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     counts = windows.groupBy("w").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     repeated = store(counts.filter("n > 1").select("w", "first"), "repeated-windows")
     later = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
-    shared = windows.join(repeated, "w").select("doc_id", "text_crc", F.struct("w", "at", later.alias("later")).alias("x"))
+    joined = windows.join(repeated, "w").withColumn("later", later)
+    shared = joined.select("doc_id", "text_crc", F.struct(F.when(~F.col("later"), F.col("w")).alias("w"), "at", "later").alias("x"))
     covered = shared.groupBy("doc_id", "text_crc").agg(_covered(F.collect_set("x")).alias("covered"))
     return covered.filter(F.size("covered") > 0)
 
