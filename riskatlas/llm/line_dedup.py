@@ -77,19 +77,10 @@ def _passages(pieces: Column, filled: Column, covered: Column, min_words: int) -
     return F.flatten(F.filter(runs, lambda run: bind(text(run), long)))
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """The documents with repeated passages removed from text, plus n_removed, the number of lines taken out.
-
-    Repeats of fewer than min_words words stay, unless they reach over three
-    lines of text. Texts with fewer than
-    three lines, NULL and empty texts stay as they are. Rows that share a
-    doc_id do not remove each other's lines, and rows without a doc_id lose
-    only what they repeat themselves. Text without repeats comes back
-    unchanged, character for character; an empty table gives an empty one.
-    """
+def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each row beside its cleaned text and the number of lines taken out; NULL where nothing repeats."""
     covered = repeated_lines(docs)
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.crc32(F.coalesce("row.text", F.lit(""))) == F.col("text_crc"))
-    text = F.col("row.text")
 
     def clean(pieces: Column) -> Column:
         gone = bind(_filled(pieces), lambda f: bind(F.col("covered"), lambda c: _passages(pieces, f, c, min_words)))
@@ -97,6 +88,34 @@ def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
         left = lambda g: F.array_join(F.transform(kept(g), lambda i: F.get(pieces, i)), "")
         return bind(gone, lambda g: F.struct(left(g).alias("text"), F.size(g).alias("n")))
 
-    cleaned = F.when(F.col("covered").isNotNull(), bind(split_lines(F.coalesce(text, F.lit(""))), clean))
-    joined = wrap(docs).join(covered.hint("shuffle_hash"), same, "left").select("row", cleaned.alias("new"))
-    return unwrap(joined, docs.columns, text=F.coalesce("new.text", text), n_removed=F.coalesce("new.n", F.lit(0)))
+    cleaned = F.when(F.col("covered").isNotNull(), bind(split_lines(F.coalesce("row.text", F.lit(""))), clean))
+    return wrap(docs).join(covered.hint("shuffle_hash"), same, "left").select("row", cleaned.alias("new"))
+
+
+def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """The documents with repeated passages removed from text, plus n_removed, the number of lines taken out.
+
+    Repeats of fewer than min_words words stay, unless they reach over three
+    lines of text. Texts with fewer than three lines, NULL and empty texts
+    stay as they are. Rows that share a doc_id do not remove each other's
+    lines, and rows without a doc_id lose only what they repeat themselves.
+    Text without repeats comes back unchanged, character for character; an
+    empty table gives an empty one.
+    """
+    text = F.coalesce("new.text", "row.text")
+    return unwrap(_cleaned(docs, min_words), docs.columns, text=text, n_removed=F.coalesce("new.n", F.lit(0)))
+
+
+def keep_own_text(docs: DataFrame, min_words: int = 20, min_share: float = 0.2) -> DataFrame:
+    """The documents as dedup_lines cleans them, in their own columns, without those that are hardly more than repeats.
+
+    A document goes if passages were taken out of it and less than min_share
+    of its characters are left: the rest of a lightly edited copy is scraps
+    around the edits. Documents without repeats always stay. A column n_chars
+    follows the new text.
+    """
+    left = F.char_length(F.btrim("new.text", F.lit(ASCII_SPACE)))
+    stays = F.coalesce(F.col("new.n") == 0, F.lit(True)) | ((left > 0) & (left >= min_share * F.char_length("row.text")))
+    text = F.coalesce("new.text", "row.text")
+    new = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
+    return unwrap(_cleaned(docs, min_words).filter(stays), docs.columns, **new)

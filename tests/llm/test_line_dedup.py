@@ -74,3 +74,17 @@ def test_odd_rows(odd_docs, odd_rows):
     assert rows[6].text == "An own start.\nAn own end \U0001f600 é."
     assert rows[10].text == ""
     assert line_dedup.dedup_lines(odd_docs.limit(0)).count() == 0
+
+
+def test_scraps_of_copies_go_and_own_text_stays(spark):
+    """Made-up texts: a copy with one word changed goes; a document keeps its own half and its own n_removed column."""
+    word = lambda i: "abcdefgh"[i % 8] + f"x{i}"
+    first, own = " ".join(map(word, range(200))), " ".join(map(word, range(900, 1100)))
+    edited = first.replace(word(90), "other")
+    rows = [(1, first, 7, -1), (2, edited, 7, -1), (3, f"{own} {first}", 7, -1), (4, "short", 7, -1), (5, None, 7, -1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, n_chars long")
+    kept = line_dedup.keep_own_text(docs)
+    got = {r.doc_id: r for r in kept.collect()}
+    assert kept.columns == docs.columns and set(got) == {1, 3, 4, 5}
+    assert got[1].text == first and own in got[3].text and len(got[3].text) < len(own) + 60
+    assert all(r.n_removed == 7 and r.n_chars == (None if r.text is None else len(r.text)) for r in got.values())
