@@ -10,7 +10,6 @@ one stage at most, and each stage can be inspected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskatlas.llm import line_dedup, mixing, ngram_join, packing, quality_rules
 from riskatlas.llm.common import store
@@ -23,12 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated passages; those with nothing left go."""
-    cleaned = line_dedup.dedup_lines(docs)
-    left = cleaned.filter("n_removed = 0 or text rlike '\\\\S'")
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast("long"))
-    return left.select(*docs.columns)
+    """Documents without repeated passages; those with hardly anything else go."""
+    return line_dedup.keep_own_text(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
