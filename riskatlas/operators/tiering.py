@@ -171,6 +171,11 @@ def fit_kmeans(
     inside each, so the same matrix gives the same model on any cluster.
     Each of the up to max_iter passes is one small job, so a matrix of a few
     thousand entities stays in one partition.
+
+    Initialisation draws first centres by their distance from those drawn
+    before. Where a few far entities hold nearly all of that distance, each of its
+    steps finds only the next farthest, so it is repeated with more steps
+    until there are k centres.
     """
     n_rows = rows if rows is not None else scaled.count()
     n_parts = max(1, -(-int(n_rows) // rows_per_partition))
@@ -184,12 +189,15 @@ def fit_kmeans(
         .persist()
     )
     try:
-        model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="v", predictionCol="cluster",
-            distanceMeasure="euclidean",
-        ).fit(prepared)
-        centers = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
-        iterations = int(model.summary.numIter) if model.hasSummary else max_iter
+        for init_steps in (2, 2 * k, 8 * k):
+            model = KMeans(
+                k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="v", predictionCol="cluster",
+                distanceMeasure="euclidean", initSteps=init_steps,
+            ).fit(prepared)
+            centers = {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
+            iterations = int(model.summary.numIter) if model.hasSummary else max_iter
+            if len(centers) == k:
+                break
     finally:
         prepared.unpersist()
     if len(centers) < k:

@@ -54,6 +54,15 @@ def test_cost_and_silhouette_follow_from_centres(spark, points):
     assert max(got.values(), key=lambda r: r.silhouette).k in (2, 3)
 
 
+def test_few_far_entities_do_not_use_up_the_first_centres(spark):
+    """Every distance is nearly all due to the farthest entity, which occurs several times."""
+    far = np.repeat([[0.0, 0.0], [1.0, 0.0], [1e2, 0.0], [1e4, 0.0], [1e6, 0.0], [1e8, 0.0]], [40, 40, 3, 3, 3, 3], axis=0)
+    got = {r.k: r for r in model_choice.compare_cluster_counts(frame(spark, far)).collect()}
+    assert set(got) == set(range(2, 7))
+    for k, r in got.items():
+        assert len(r.centers) == k == len(set(nearest(far, r.centers)))
+
+
 def test_no_more_clusters_than_distinct_points(spark):
     few = frame(spark, np.array([[0.0, 0.0]] * 5 + [[1.0, 1.0]] * 3 + [[5.0, 0.0]]))
     got = model_choice.compare_cluster_counts(few).collect()
