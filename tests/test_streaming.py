@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from riskatlas.operators import ingest as ing
 from riskatlas.streaming import reports as streams
@@ -49,6 +50,13 @@ def test_stream_ingest_equals_batch(spark, scratch):
     assert sorted(streams.ingested(spark, out, "quarantine").collect()) == sorted(batch_q.collect())
 
 
+def test_seen_ids_are_kept_on_disk_and_session_settings_stay(spark, scratch):
+    run_two_waves(spark, scratch, streams.start_ingest)
+    state = [f.name for f in Path(f"{scratch}/ckpt/state/0/0").iterdir()]
+    assert "2.changelog" in state and "2.delta" not in state
+    assert all(spark.conf.get(option, None) is None for option in streams.STATE_OPTIONS)
+
+
 def test_stream_totals_and_late_counts(spark, scratch):
     out, both = run_two_waves(spark, f"{scratch}/t", streams.start_region_year_totals)
     got = {(r["region"], r["year"]): (r["total"], r["reports"]) for r in streams.region_year_totals(spark, out).collect()}
