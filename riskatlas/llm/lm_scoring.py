@@ -1,20 +1,24 @@
 """Score texts with a language model that mixes bit predictions of several contexts.
 
-Words are spelled byte by byte and bit by bit. For each bit, counts tell how
-often it was 0 or 1 after the last one to four bytes of the word and after all
-of its bytes so far. A logistic mixer adds up what the contexts predict with
-weights chosen by a gate (the bit's place in its byte and how often the word's
-bytes so far were seen), learned online by predicting one half of the training documents
-from the other half; a last table corrects systematic errors of the mix. The sum
-of the logarithms is the log probability of a text, and bits per byte follow.
+Texts are read as running text, byte by byte and bit by bit, with one space
+between words. For each bit, counts tell how often it was 0 or 1 after the last
+one to four bytes, which reach into the word before, and after all bytes of the
+word so far. A logistic mixer adds up what the contexts predict with weights
+chosen by a gate (the bit's place in its byte, whether the byte is near a word's
+start, and how often its longest context was seen), learned online by predicting
+one half of the training documents from the other half; a last table corrects
+systematic errors of the mix. The sum of the logarithms is the log probability
+of a text, and bits per byte follow.
+
+The contexts of a word's first three characters depend on the end of the word
+before, those of its other bytes on the word alone. A text is therefore the sum
+of its borders (the end of one word and the start of the next) and of its words,
+and each distinct border and word, together called pieces, is scored once.
 
 The counts are a written table with a row for every context and the byte after
-it, so the model grows with the corpus. Distinct words are cut into blocks in
+it, so the model grows with the corpus. Distinct pieces are cut into blocks in
 the order of their spelling, and each block is joined with the counts of its
-own contexts. Only weights, corrections and the most frequent words are gathered.
-
-Contexts do not reach over word limits, so a word costs the same wherever it
-stands, and each distinct word is scored once.
+own contexts. Only weights, corrections and the most frequent pieces are gathered.
 """
 
 from __future__ import annotations
@@ -23,7 +27,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -33,41 +36,81 @@ from riskatlas.llm.common import store, text_of
 from riskatlas.llm.words import text_blocks, words_of
 
 ORDERS = 5
+REACH = 3
 TRUST = 8
-GATES = 8 * TRUST
+GATES = 2 * 8 * TRUST
 STEPS = 33
 RATE = 0.1
-COMMON_WORDS = 100_000
+COMMON_WORDS = 250_000
 BLOCK_WORDS = 100_000
 LEARNED_WORDS = 2_000
+SUMS = 8
 END = "\n"
 FACTOR = 0xD6E8FEB86659FD93
 
 
 @dataclass
 class Spelling:
-    """The bytes of words, each closed by a space, with a hash of every context of every byte."""
+    """The bytes to score of each piece, with a hash of every context of every byte."""
 
     codes: np.ndarray
     word: np.ndarray
+    border: np.ndarray
     contexts: list[np.ndarray]
 
 
-def spell(words: list[str]) -> Spelling:
-    parts = [w.encode() for w in words]
-    codes = np.frombuffer(b" ".join(parts) + b" ", np.uint8) if parts else np.zeros(0, np.uint8)
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
-    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each piece as an index into the distinct pieces, the number of pieces per text, and the distinct pieces.
+
+    Every word, and the end of the text, gives two pieces: the word between spaces, and its border. A border is the
+    last REACH characters before the word's space, not beyond the word before, the space, and the first REACH
+    characters of the word with its closing space. The first word of a text follows on an end.
+    """
+    index, sizes, words = words_of(pc.ascii_lower(texts))
+    words = pa.concat_arrays([words.cast(pa.large_string()), pa.array([END], pa.large_string())])
+    index = np.insert(index.astype(np.int64), np.cumsum(sizes), len(words) - 1)
+    join = lambda *parts: pc.binary_join_element_wise(*[pa.scalar(p, pa.large_string()) if isinstance(p, str) else p for p in (*parts, "")])
+    left = pc.utf8_slice_codeunits(join(" " * (REACH - 1), words), -REACH).dictionary_encode()
+    right = pc.utf8_slice_codeunits(join(words, " "), 0, REACH).dictionary_encode()
+    before = np.concatenate([[len(words) - 1], index])[:-1]
+    pairs = left.indices.to_numpy()[before].astype(np.int64) * len(right.dictionary) + right.indices.to_numpy()[index]
+    coded = pa.array(pairs).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    borders = join(left.dictionary.take(pa.array(distinct // len(right.dictionary))), " ", right.dictionary.take(pa.array(distinct % len(right.dictionary))))
+    both = np.stack([index, len(words) + coded.indices.to_numpy()], 1).ravel()
+    return both, 2 * (sizes + 1), pa.concat_arrays([join(" ", words, " "), borders])
+
+
+def is_border(piece: Column) -> Column:
+    """Whether a piece is a border, which has its space between characters where a word has none."""
+    return (F.length(piece) > REACH + 1) & (F.substring(piece, REACH + 1, 1) == " ")
+
+
+def spell(pieces: list[str]) -> Spelling:
+    """The bytes of pieces behind their first REACH + 1 characters, which are only contexts of the others.
+
+    A word without spaces has nothing before it: it is closed by a space, and all its bytes count.
+    """
+    alone = np.array([" " not in p for p in pieces], bool)
+    parts = [(p + " " if a else p).encode() for p, a in zip(pieces, alone)]
+    codes = np.frombuffer(b"".join(parts), np.uint8)
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    starts = np.cumsum(lengths) - lengths
+    word, first = np.repeat(np.arange(len(parts)), lengths), np.repeat(starts, lengths)
+    characters = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])
+    scored = np.flatnonzero(characters[1:] - characters[first] > np.where(alone, 0, REACH + 1)[word])
+    space = np.maximum.accumulate(np.concatenate([[0], np.where(codes == 32, np.arange(1, len(codes) + 1), 0)]))
+    begin = np.maximum(first, space[:-1])[scored]
     factor, inverse = np.uint64(FACTOR), np.uint64(pow(FACTOR, -1, 1 << 64))
     powers = np.cumprod(np.full(len(codes) + 1, factor))
     inverses = np.cumprod(np.full(len(codes) + 1, inverse))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((codes + np.uint64(1)) * powers[:-1])]).astype(np.uint64)
     contexts = []
     for order in range(1, ORDERS + 1):
-        start = first if order == ORDERS else np.maximum(first, np.arange(len(codes)) - order)
-        known = (sums[:-1] - sums[start]) * inverses[start]
+        start = begin if order == ORDERS else np.maximum(first[scored], scored - order)
+        known = (sums[scored] - sums[start]) * inverses[start]
         contexts.append(known * np.uint64(8) + np.uint64(order))
-    return Spelling(codes, np.repeat(np.arange(len(parts)), lengths), contexts)
+    return Spelling(codes[scored], word[scored], begin - first[scored] > 1, contexts)
 
 
 def sums_of_equal(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -86,10 +129,10 @@ class Counts:
 
     def places(self, text: Spelling) -> list[np.ndarray]:
         """Where each byte of the text stands after each of its contexts; all must be there."""
-        distinct, first = np.unique(self.contexts, return_index=True)
-        at = np.append(first, len(self.codes))
-        number = np.repeat(np.arange(len(distinct)), np.diff(at)) * 256 + self.codes
-        return [np.searchsorted(number, np.searchsorted(distinct, c) * 256 + text.codes) for c in text.contexts]
+        keys = lambda contexts, codes: pa.array(contexts * np.uint64(FACTOR) + codes.astype(np.uint64))
+        known = keys(self.contexts, self.codes)
+        found = pc.index_in(keys(np.concatenate(text.contexts), np.tile(text.codes, ORDERS)), known)
+        return np.split(found.to_numpy().astype(np.int64), ORDERS)
 
     def predictions(self) -> tuple[np.ndarray, np.ndarray]:
         """By bit and place: log odds of a 1, and steps of how often the bits before it occurred there."""
@@ -113,18 +156,20 @@ class Mixer:
     weights: np.ndarray
     corrections: np.ndarray
 
-    def mix(self, place: int, odds: np.ndarray, trust: np.ndarray, at: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def mix(
+        self, place: int, odds: np.ndarray, trust: np.ndarray, at: list[np.ndarray], border: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = np.stack([odds[place][a] for a in at])
-        gate = place * TRUST + trust[place][at[-1]]
+        gate = (8 * border + place) * TRUST + trust[place][np.where(border, at[-2], at[-1])]
         return inputs, gate, np.clip((self.weights[gate].T * inputs).sum(axis=0), -12, 12)
 
     def log10_probability(self, words: list[str], counts: Counts) -> np.ndarray:
-        """Of each word with its closing space."""
+        """Of the bytes to score of each piece."""
         text = spell(words)
         at, (odds, trust) = counts.places(text), counts.predictions()
         cost = np.zeros(len(text.codes))
         for place in range(8):
-            _, gate, mixed = self.mix(place, odds, trust, at)
+            _, gate, mixed = self.mix(place, odds, trust, at, text.border)
             mixed = mixed + self.corrections[gate, step_of(mixed)]
             cost += np.logaddexp(0, np.where((text.codes >> (7 - place)) & 1, -mixed, mixed))
         return -np.bincount(text.word, cost, len(words)) / np.log(10)
@@ -135,7 +180,7 @@ def step_of(mixed: np.ndarray) -> np.ndarray:
 
 
 def word_blocks(vocabulary: DataFrame, size: int) -> DataFrame:
-    """block, words, a and b: the distinct words in the order of their spelling, some BLOCK_WORDS to a row."""
+    """block, words, a and b: the distinct pieces in the order of their spelling, some BLOCK_WORDS to a row."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -155,7 +200,7 @@ def word_blocks(vocabulary: DataFrame, size: int) -> DataFrame:
         if held:
             yield row()
 
-    placed = vocabulary.select("word", "a", "b").repartitionByRange(-(-size // BLOCK_WORDS), "word").sortWithinPartitions("word")
+    placed = vocabulary.select("word", "a", "b").repartitionByRange(max(1, -(-size // BLOCK_WORDS)), "word").sortWithinPartitions("word")
     rows = placed.mapInArrow(gather, "words array<string>, a array<long>, b array<long>")
     return store(rows.select(F.monotonically_increasing_id().alias("block"), "*"), "word-blocks")
 
@@ -187,13 +232,21 @@ def context_counts(blocks: DataFrame) -> DataFrame:
 
 
 def first_weights() -> np.ndarray:
-    """Weights to start from: the word's bytes so far where they are well known, else its last few."""
-    known = np.minimum(np.arange(GATES) % TRUST / 3, 1)[:, None]
-    return (known * [0, 0, 0, 0, 1] + (1 - known) * [0.05, 0.15, 0.4, 0.4, 0]).astype(np.float32)
+    """Weights to start from: the longest context where it is well known, else shorter ones.
+
+    That is the word's bytes so far, or the last four bytes near a word's start.
+    """
+    known = np.minimum(np.arange(GATES // 2) % TRUST / 3, 1)[:, None]
+    inside = known * [0, 0, 0, 0, 1] + (1 - known) * [0.05, 0.15, 0.4, 0.4, 0]
+    border = known * [0, 0, 0, 1, 0] + (1 - known) * [0.05, 0.15, 0.4, 0, 0.4]
+    return np.concatenate([inside, border]).astype(np.float32)
+
 
+def learn_block(words: list[str], occurrences: np.ndarray, counts: Counts) -> np.ndarray:
+    """What the pieces teach, in one row of numbers that can be added to those of other blocks.
 
-def learn_block(words: list[str], occurrences: np.ndarray, counts: Counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights learned online over the words, how often each gate was used, and ones, chances and uses by gate and step."""
+    For each gate: the weights learned online times its uses, its uses, and ones, chances and uses by step.
+    """
     mixer = Mixer(first_weights(), np.zeros((GATES, STEPS)))
     seen, hits = np.zeros(GATES), np.zeros((3, GATES * STEPS))
     odds, trust = counts.predictions()
@@ -202,11 +255,11 @@ def learn_block(words: list[str], occurrences: np.ndarray, counts: Counts) -> tu
     places = counts.places(text)
     ends = np.searchsorted(text.word, np.arange(0, len(met) + LEARNED_WORDS, LEARNED_WORDS))
     for start, end in zip(ends[:-1], ends[1:]):
-        at, codes = [p[start:end] for p in places], text.codes[start:end]
+        at, codes, border = [p[start:end] for p in places], text.codes[start:end], text.border[start:end]
         times = occurrences[met[text.word[start:end]]].astype(float)
         for place in range(8):
             bit = (codes >> (7 - place)) & 1
-            inputs, gate, mixed = mixer.mix(place, odds, trust, at)
+            inputs, gate, mixed = mixer.mix(place, odds, trust, at, border)
             chance = 1 / (1 + np.exp(-mixed))
             cell = gate * STEPS + step_of(mixed)
             hits += [np.bincount(cell, v, GATES * STEPS) for v in (times * bit, times * chance, times)]
@@ -215,11 +268,11 @@ def learn_block(words: list[str], occurrences: np.ndarray, counts: Counts) -> tu
             # Errors bound the step where the mix is sure but wrong, which its own spread would not.
             curve = [np.bincount(gate, np.abs(bit - chance) * times * x * x, GATES) for x in inputs]
             mixer.weights += (RATE * np.stack(slope, 1) / (np.stack(curve, 1) + 50)).astype(np.float32)
-    return mixer.weights.astype(float), seen, hits
+    return np.concatenate([(mixer.weights * seen[:, None]).ravel(), seen, hits.ravel()])
 
 
 def learn_blocks(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The blocks with the counts of their contexts, and what the words of half b teach, predicted by the counts of half a."""
+    """The blocks with the counts of their contexts, and what the pieces of half b teach, predicted by the counts of half a."""
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, _, _ in _blocks(batches):
@@ -232,32 +285,37 @@ def learn_blocks(blocks: DataFrame, counts: DataFrame) -> DataFrame:
         order = np.lexsort((code, context.view(np.uint64)))
         context, code, halves = context.view(np.uint64)[order], code[order].astype(np.int64), [h[order] for h in halves]
         learned = learn_block(listed, b, Counts(context, code, halves[0]))
-        packed = [x.tobytes() for x in (*learned, context, code.astype(np.uint8), halves[0] + halves[1])]
-        names = ["weights", "seen", "hits", "contexts", "codes", "times"]
+        packed = [x.tobytes() for x in (context, code.astype(np.uint8), halves[0] + halves[1])]
         kept = words.select(["block", "words", "a", "b"])
-        return pa.table([*kept.columns, *[pa.array([p], pa.binary()) for p in packed]], names=[*kept.column_names, *names])
+        columns = [*kept.columns, pa.array([learned], pa.list_(pa.float64())), *[pa.array([p], pa.binary()) for p in packed]]
+        return pa.table(columns, names=[*kept.column_names, "learned", "contexts", "codes", "times"])
 
     joined = blocks.mapInArrow(needed, "block long, context long").join(counts, "context")
     schema = "block long, words array<string>, a array<long>, b array<long>, "
-    schema += "weights binary, seen binary, hits binary, contexts binary, codes binary, times binary"
+    schema += "learned array<double>, contexts binary, codes binary, times binary"
     return store(blocks.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(learn, schema), "learned-blocks")
 
 
 def average_mixer(learned: DataFrame) -> Mixer:
-    """What the blocks learned, averaged by how often they used each gate."""
-    weights, seen, hits = np.zeros((GATES, ORDERS)), np.zeros((GATES, 1)), np.zeros((3, GATES, STEPS))
-    for r in learned.select("weights", "seen", "hits").toLocalIterator():
-        own = np.frombuffer(r["seen"])[:, None]
-        weights += np.frombuffer(r["weights"]).reshape(GATES, ORDERS) * own
-        seen += own
-        hits += np.frombuffer(r["hits"]).reshape(hits.shape)
+    """What the blocks learned, averaged by how often they used each gate; tasks add it up, so few rows are gathered."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(GATES * (ORDERS + 1 + 3 * STEPS))
+        for batch in batches:
+            total += batch.column(0).flatten().to_numpy().reshape(-1, len(total)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], ["learned"])
+
+    sums = learned.select("learned").mapInArrow(add, "learned array<double>").repartition(SUMS).mapInArrow(add, "learned array<double>")
+    total = np.sum([np.zeros(GATES * (ORDERS + 1 + 3 * STEPS)), *[r["learned"] for r in sums.collect()]], axis=0)
+    weights, seen, hits = np.split(total, [GATES * ORDERS, GATES * (ORDERS + 1)])
+    weights, seen, hits = weights.reshape(GATES, ORDERS), seen[:, None], hits.reshape(3, GATES, STEPS)
     logit = lambda ones: np.log((ones + 1) / (hits[2] - ones + 1))
     corrections = np.where(hits[2] > 100, logit(hits[0]) - logit(hits[1]), 0)
     return Mixer(np.where(seen > 0, weights / np.maximum(seen, 1), first_weights()).astype(np.float32), corrections)
 
 
 def score_words(vocabulary: DataFrame, size: int) -> DataFrame:
-    """word, n (occurrences in training) and score, the log10 probability of the word, for all distinct words."""
+    """word, n (occurrences in training) and score, the log10 probability of its bytes, for all distinct pieces."""
     blocks = word_blocks(vocabulary, size)
     learned = learn_blocks(blocks, context_counts(blocks))
     mixer = average_mixer(learned)
@@ -270,22 +328,33 @@ def score_words(vocabulary: DataFrame, size: int) -> DataFrame:
                 scores = mixer.log10_probability(words, Counts(contexts, codes.astype(np.int64), times))
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(a + b), pa.array(scores)], ["word", "n", "score"])
 
-    return store(learned.drop("weights", "seen", "hits").mapInArrow(score, "word string, n long, score double"), "word-scores")
+    return store(learned.drop("learned").mapInArrow(score, "word string, n long, score double"), "word-scores")
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word, a and b: occurrences of all words in each half of the training documents (half 0 or 1; NULL: held out)."""
+def count_pieces(docs: DataFrame) -> DataFrame:
+    """word, a and b: occurrences of all pieces in each half of the training documents (half 0 or 1; NULL: held out)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for halves, texts in text_blocks(batches):
-            index, sizes, words = words_of(pc.ascii_lower(texts))
+            index, sizes, pieces = pieces_of(texts)
             half = np.repeat(halves.fill_null(-1).to_numpy(zero_copy_only=False), sizes)
-            times = [pa.array(np.bincount(index[half == h], minlength=len(words)).astype(np.int64)) for h in (0, 1)]
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), *times], ["word", "a", "b"])
+            times = [pa.array(np.bincount(index[half == h], minlength=len(pieces)).astype(np.int64)) for h in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pieces.cast(pa.string()), *times], ["word", "a", "b"])
+
+    pieces = docs.select("half", "text").mapInArrow(count, "word string, a long, b long")
+    return pieces.groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
 
-    ends = docs.groupBy().agg(F.lit(END).alias("word"), *[F.count(F.when(F.col("half") == h, 1)).alias(c) for h, c in enumerate("ab")])
-    words = docs.select("half", "text").mapInArrow(count, "word string, a long, b long")
-    return words.union(ends).groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+def most_frequent(pieces: DataFrame, most: int) -> DataFrame:
+    """The pieces with the largest n, at most so many; those of about the same n are all in or all out."""
+    size = F.floor(16 * F.log2(F.col("n") + 1))
+    taken, least = 0, None
+    for r in sorted(pieces.groupBy(size.alias("size")).count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > most:
+            break
+        least = r["size"]
+    return pieces.filter(size >= F.lit(least))
 
 
 def score_texts(docs: DataFrame, half: Column) -> DataFrame:
@@ -298,43 +367,44 @@ def score_texts(docs: DataFrame, half: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", half.cast("int").alias("half"), text_of().alias("text"))
-    vocabulary = store(count_words(rows), "vocabulary")
-    distinct, size, total = vocabulary.agg(F.count("*"), F.count_if(F.col("a") + F.col("b") > 0), F.sum(F.col("a") + F.col("b"))).first()
-    words = score_words(vocabulary, distinct)
-    frequent = words.filter(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    ends, end_score = words.filter(F.col("word") == END).select("n", "score").first()
-    sent = spark.sparkContext.broadcast(frequent.set_index("word"))
+    vocabulary = store(count_pieces(rows), "vocabulary")
+    times = F.when(~is_border(F.col("word")), F.col("a") + F.col("b"))
+    distinct, size, total = vocabulary.agg(F.count("*"), F.count_if(times > 0), F.coalesce(F.sum(times), F.lit(0))).first()
+    pieces = score_words(vocabulary, distinct)
+    # Borders are no tokens, so they count as unseen in what is added up for the base score.
+    listed = F.when(is_border(F.col("word")), 0).otherwise(F.col("n")).alias("n")
+    frequent = most_frequent(pieces, COMMON_WORDS).select("word", listed, "score").toPandas()
+    sent = spark.sparkContext.broadcast(frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = sent.value
+        known = pa.array(common["word"], pa.large_string())
+        times, scores = (np.append(common[c].to_numpy(float), 0) for c in ("n", "score"))
         for ids, texts in text_blocks(batches):
-            index, sizes, words = words_of(pc.ascii_lower(texts))
-            at = common.index.get_indexer(pd.Index(words.to_pylist(), dtype=object))
-            listed = at >= 0
-            take = lambda c: np.where(listed, common[c].to_numpy()[at], 0) if len(common) else np.zeros(len(at))
-            times, scores = take("n"), take("score")
+            index, sizes, pieces = pieces_of(texts)
+            at = pc.index_in(pieces, known).fill_null(-1).to_numpy()
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            add = lambda values: np.bincount(doc, values[index], len(sizes)).astype(float)
-            rare = ~listed[index]
-            rare_words = pa.ListArray.from_arrays(
+            add = lambda values: np.bincount(doc, values[at][index], len(sizes)).astype(float)
+            rare = (at < 0)[index]
+            rare_pieces = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=len(sizes)))]).astype(np.int32)),
-                words.cast(pa.string()).take(pa.array(index[rare])),
+                pieces.take(pa.array(index[rare])).cast(pa.string()),
             )
-            columns = [sizes + 1, add((times > 0).astype(float)).astype(np.int64), add(np.log10(times + 1.0)), add(scores) + end_score]
+            columns = [sizes // 2, add(times > 0).astype(np.int64), add(np.log10(times + 1)), add(scores)]
             names = ["doc_id", "n_tokens", "n_common", "common_base", "common_score", "rare"]
-            yield pa.RecordBatch.from_arrays([ids, *[pa.array(c) for c in columns], rare_words], names)
+            yield pa.RecordBatch.from_arrays([ids, *[pa.array(c) for c in columns], rare_pieces], names)
 
     schema = "doc_id long, n_tokens long, n_common long, common_base double, common_score double, rare array<string>"
     scored = rows.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(pieces.select("word", listed, "score"), "word").groupBy("row")
     rare = rare.agg(F.count_if(F.col("n") > 0).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_base"), F.sum("score").alias("rare_score"))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    base = F.col("common_base") + zero("rare_base") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + size + 1))
+    base = F.col("common_base") + zero("rare_base") - F.col("n_tokens") * float(np.log10(total + size + 1))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + zero("n_rare") + int(ends > 0)).alias("n_known"),
+        (F.col("n_common") + zero("n_rare")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         (F.col("common_score") + zero("rare_score")).alias("score"),

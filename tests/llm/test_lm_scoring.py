@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,34 @@ def test_counts_of_contexts_are_exact_whatever_their_number(spark, monkeypatch):
     got = {prefix[r.context, r.code]: (r.a, r.b) for r in counts.collect() if (r.context, r.code) in prefix}
     assert len(prefix) == len(want) > 1 << 18
     assert got == {p: (n, 2 * n) for p, n in want.items()}
+
+
+def test_word_order_counts(spark):
+    """Made-up sentences in which each word calls for the next; held-out ones are scored as they are and shuffled."""
+    rng = np.random.default_rng(8)
+    follow = {"the": ["cat", "dog", "old"], "old": ["cat", "dog"], "cat": ["saw", "bit"], "dog": ["saw", "bit"], "saw": ["the"], "bit": ["the"]}
+
+    def sentence():
+        words = ["the"]
+        while len(words) < 40:
+            words.append(str(rng.choice(follow[words[-1]])))
+        return words
+
+    rows = [(i, " ".join(sentence()), "s") for i in range(200)]
+    for i in range(900, 920, 2):
+        words = sentence()
+        rows += [(i, " ".join(words), "s"), (i + 1, " ".join(rng.permutation(words)), "s")]
+    by = {r.doc_id: r for r in lm_scoring.score_texts(make_docs(spark, rows), half()).collect()}
+    assert all(by[i].base_score == pytest.approx(by[i + 1].base_score) for i in range(900, 920, 2))
+    assert all(by[i].score > by[i + 1].score / 2 for i in range(900, 920, 2))
+
+
+def test_pieces_spell_every_byte_once():
+    """Made-up texts; what is scored of their pieces, in order, is the running text."""
+    texts = ["The cat a é sat", "", "x", "ééñ √ñandú\n\tover  it"]
+    index, sizes, pieces = lm_scoring.pieces_of(pa.array(texts, pa.large_string()))
+    spelled = lm_scoring.spell(pieces.to_pylist())
+    scored = [bytes(spelled.codes[spelled.word == i]) for i in range(len(pieces))]
+    ends = np.cumsum(sizes)
+    got = [b"".join(scored[b] + scored[w] for w, b in index[end - size : end].reshape(-1, 2)) for size, end in zip(sizes, ends)]
+    assert got == [" ".join([*re.findall(r"\S+", t.lower()), "\n", ""]).encode() for t in texts]
