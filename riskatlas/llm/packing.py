@@ -28,6 +28,7 @@ from riskatlas.llm.words import text_blocks, words_of
 
 CACHED_WORDS = 300_000
 ENCODED_AT_ONCE = 4096
+SEPARATOR = "\x1f"
 RANK_GROUPS = 1024
 
 
@@ -45,6 +46,21 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, read off one text with a separator after every word, which spares a call for each.
+
+        Words are encoded one by one if one of them holds the separator, or if that has no id of its own.
+        """
+        text = "".join([f"{w} {SEPARATOR} " for w in words])
+        if len(self.mark) == 1 and text.count(SEPARATOR) == len(words):
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(ends) == len(words):
+                flat, ends = ids.tobytes(), (4 * ends).tolist()
+                return [flat[start:end] for start, end in zip([0, *[e + 4 for e in ends]], ends)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def ids(self, words: list[str]) -> list[bytes]:
         found = list(map(self.newer.get, words))
@@ -56,8 +72,8 @@ class WordTokenizer:
                 missing.append(i)
         for start in range(0, len(missing), ENCODED_AT_ONCE):
             part = missing[start : start + ENCODED_AT_ONCE]
-            for i, e in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)):
-                found[i] = array("I", e.ids).tobytes()
+            for i, ids in zip(part, self.encode([words[i] for i in part])):
+                found[i] = ids
         if len(self.newer) + len(open_) > CACHED_WORDS:
             self.older, self.newer = self.newer, {}
         self.newer |= {words[i]: found[i] for i in open_[:CACHED_WORDS]}

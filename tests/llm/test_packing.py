@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from riskatlas.llm import packing
@@ -45,3 +47,16 @@ def test_few_sequences(spark):
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, ids_crc32 long")
     used = check_places(packing.pack(pieces, 100).collect(), 100)
     assert used <= -(-int(lengths.sum()) // 100) * 1.01 + 1
+
+
+@pytest.mark.parametrize("extra", [[], ["a\x1fb", "\x1f"]])
+def test_words_encoded_together_same_as_alone(extra):
+    """Made-up odd words, some with the separator itself; ids are those of each word encoded by itself."""
+    words = ["the", "it's,", " ", "́a", "<|endoftext|>", "Ünï|cödé", "12.5%", "中文", "\U0001f600‍", "\x00\x1e", *extra]
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    alone = [np.array(tokenizer.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert tokenizer.ids(words) == alone
+    calls = []
+    counted = lambda texts, **options: calls.append(len(texts)) or tokenizer.tokenizer.encode_batch_fast(texts, **options)
+    assert packing.WordTokenizer.encode(SimpleNamespace(mark=tokenizer.mark, tokenizer=SimpleNamespace(encode_batch_fast=counted)), words) == alone
+    assert calls == [len(words) if extra else 1]
