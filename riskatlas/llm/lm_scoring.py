@@ -101,9 +101,7 @@ def spell(pieces: list[str]) -> Spelling:
     scored = np.flatnonzero(characters[1:] - characters[first] > np.where(alone, 0, REACH + 1)[word])
     space = np.maximum.accumulate(np.concatenate([[0], np.where(codes == 32, np.arange(1, len(codes) + 1), 0)]))
     begin = np.maximum(first, space[:-1])[scored]
-    factor, inverse = np.uint64(FACTOR), np.uint64(pow(FACTOR, -1, 1 << 64))
-    powers = np.cumprod(np.full(len(codes) + 1, factor))
-    inverses = np.cumprod(np.full(len(codes) + 1, inverse))
+    powers, inverses = (np.cumprod(np.full(len(codes) + 1, f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((codes + np.uint64(1)) * powers[:-1])]).astype(np.uint64)
     contexts = []
     for order in range(1, ORDERS + 1):
@@ -159,9 +157,9 @@ class Mixer:
     def mix(
         self, place: int, odds: np.ndarray, trust: np.ndarray, at: list[np.ndarray], border: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = np.stack([odds[place][a] for a in at])
-        gate = (8 * border + place) * TRUST + trust[place][np.where(border, at[-2], at[-1])]
-        return inputs, gate, np.clip((self.weights[gate].T * inputs).sum(axis=0), -12, 12)
+        inputs = np.stack([odds[place].take(a) for a in at])
+        gate = (8 * border + place) * TRUST + trust[place].take(np.where(border, at[-2], at[-1]))
+        return inputs, gate, np.clip(np.einsum("ij,ji->i", self.weights.take(gate, axis=0), inputs), -12, 12)
 
     def log10_probability(self, words: list[str], counts: Counts) -> np.ndarray:
         """Of the bytes to score of each piece."""
@@ -170,8 +168,8 @@ class Mixer:
         cost = np.zeros(len(text.codes))
         for place in range(8):
             _, gate, mixed = self.mix(place, odds, trust, at, text.border)
-            mixed = mixed + self.corrections[gate, step_of(mixed)]
-            cost += np.logaddexp(0, np.where((text.codes >> (7 - place)) & 1, -mixed, mixed))
+            mixed += self.corrections.take(gate * STEPS + step_of(mixed))
+            cost += np.log1p(np.exp(np.where((text.codes >> (7 - place)) & 1, -mixed, mixed)))
         return -np.bincount(text.word, cost, len(words)) / np.log(10)
 
 
@@ -311,7 +309,7 @@ def average_mixer(learned: DataFrame) -> Mixer:
     weights, seen, hits = weights.reshape(GATES, ORDERS), seen[:, None], hits.reshape(3, GATES, STEPS)
     logit = lambda ones: np.log((ones + 1) / (hits[2] - ones + 1))
     corrections = np.where(hits[2] > 100, logit(hits[0]) - logit(hits[1]), 0)
-    return Mixer(np.where(seen > 0, weights / np.maximum(seen, 1), first_weights()).astype(np.float32), corrections)
+    return Mixer(np.where(seen > 0, weights / np.maximum(seen, 1), first_weights()).astype(np.float32), corrections.astype(np.float32))
 
 
 def score_words(vocabulary: DataFrame, size: int) -> DataFrame:
