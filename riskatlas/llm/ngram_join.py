@@ -7,7 +7,9 @@ separates nothing, as nearly all documents share no shingle and lie at
 distance 1 from any pivot. The space is therefore divided first into regions
 around single shingles. A set is put in the regions of its rarest shingles, as
 many as it takes for two sets that link to meet in one (a fifth of the larger
-set, a ninth of the smaller).
+set, a ninth of the smaller). Copies of a text take part once, and so do
+regions with the same sets in them: near copies share most of their rare
+shingles, so they would otherwise meet again and again.
 
 Within a region the document with the fewest shingles rarer than the region's
 is the pivot. Edits make rare shingles, so that is the least edited one, and
@@ -31,6 +33,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from riskatlas.llm.common import store, text_of, unwrap, wrap
 from riskatlas.llm.components import components
@@ -39,11 +42,11 @@ from riskatlas.llm.words import text_blocks, words_of
 SHINGLE = 5
 COUNTERS = 1 << 21
 CHUNK = 1 << 15
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 29
 FILTER_CHUNK = 1 << 21
 SMALL_REGION = 40
 ROUNDS = 2
-SKETCH = 8
+KEY_BITS = 40
 
 
 def _spread(x: np.ndarray) -> np.ndarray:
@@ -81,11 +84,11 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for _, texts in text_blocks(batches):
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])
             total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
-        parts = [total[i : i + CHUNK].tobytes() for i in range(0, COUNTERS, CHUNK)]
+        parts = [pa.compress(total[i : i + CHUNK].tobytes(), "zstd", asbytes=True) for i in range(0, COUNTERS, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "counts"])
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in parts["counts"])
+        total = sum(np.frombuffer(pa.decompress(c, 4 * CHUNK, "zstd"), np.int32).astype(np.int64) for c in parts["counts"])
         scale = (8 * np.log2(total + 1)).astype(np.uint16)
         return pd.DataFrame({"chunk": parts["chunk"][:1], "counts": [scale.tobytes()]})
 
@@ -100,7 +103,7 @@ def _signature(shingles: np.ndarray) -> int:
 
 
 def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_id, a sketch and the rarest shingles of each document, n_index of them for the smaller side."""
+    """doc_id, n_shingles, set_id, a sketch and the rarest shingles of each document."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_blocks(batches):
@@ -108,15 +111,14 @@ def signed_sets(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
             for own in shingle_sets(texts):
                 n = len(own)
                 if not n:
-                    rows.append((0, None, None, [], 0))
+                    rows.append((0, None, None, []))
                     continue
                 order = np.lexsort((own, frequency[(own % np.uint64(COUNTERS)).astype(np.int64)]))
-                probe, index = n - -(-4 * n // 5) + 1, n - -(-8 * n // 9) + 1
-                rows.append((n, _signature(own), _sketch(own), own[order[:probe]].astype(np.int64), index))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()))]
-            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "set_id", "sketch", "rare", "n_index"])
+                rows.append((n, _signature(own), _sketch(own), own[order[: n - -(-4 * n // 5) + 1]].astype(np.int64)))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_shingles", "set_id", "sketch", "rare"])
 
-    return docs.mapInArrow(rarest, "doc_id long, n_shingles long, set_id long, sketch array<long>, rare array<long>, n_index int")
+    return docs.mapInArrow(rarest, "doc_id long, n_shingles long, set_id long, sketch array<long>, rare array<long>")
 
 
 def membership_filter(keys: DataFrame) -> np.ndarray:
@@ -148,39 +150,45 @@ def may_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
-def _half(key: str) -> Column:
-    """The lower 32 bits of a hash."""
-    return F.col(key).bitwiseAND(F.lit(0xFFFFFFFF))
-
-
 def shared_regions(signed: DataFrame) -> DataFrame:
     """region, set_id, n, place and small of sets that meet another set in a region.
 
-    Most shingles occur in one document only. Those that occur twice are found
-    by counting half of each hash, as nothing else needs to be shuffled for
-    that; a filter made of them then drops the others where they are read,
-    before members are shuffled.
+    Most shingles occur in one text only. Those that occur in two are found by
+    counting part of each hash, as nothing else needs to be shuffled for that;
+    a filter made of them then drops the others where they are read, before
+    members are shuffled. Of documents with the same set only the first is read.
     """
     found = signed.filter("set_id is not null and doc_id is not null")
-    twice = found.select(F.explode("rare").alias("key")).groupBy(_half("key").alias("key")).count().filter("count > 1")
-    table = found.sparkSession.sparkContext.broadcast(membership_filter(twice.select("key")))
+    context = found.sparkSession.sparkContext
+    first = context.broadcast(membership_filter(found.groupBy("set_id").agg(F.min("doc_id").alias("key"))))
+    mask = (1 << KEY_BITS) - 1
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            yield batch.filter(pa.array(may_contain(first.value, batch.column("doc_id").to_numpy(zero_copy_only=False))))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in without_copies(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column("rare").flatten().to_numpy(zero_copy_only=False) & mask)], ["key"])
+
+    twice = found.select("doc_id", "rare").mapInArrow(keys, "key long").groupBy("key").count().filter("count > 1")
+    table = context.broadcast(membership_filter(twice))
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in without_copies(batches):
             rare = batch.column("rare")
             size = pc.list_value_length(rare).to_numpy(zero_copy_only=False).astype(np.int64)
             region = rare.flatten().to_numpy(zero_copy_only=False)
             at = np.arange(len(region)) - np.repeat(np.cumsum(size) - size, size)
-            keep = may_contain(table.value, region & 0xFFFFFFFF)
+            keep = may_contain(table.value, region & mask)
             row = np.repeat(np.arange(len(size)), size)[keep]
-            taken = {c: batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles", "n_index")}
-            n, rest = taken["n_shingles"], taken["n_shingles"] - at[keep]
-            columns = [region[keep], taken["set_id"], n, at[keep], at[keep] < taken["n_index"], 9 * rest // 4 - n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["region", "set_id", "n", "place", "small", "reach"])
+            set_id, n = (batch.column(c).to_numpy(zero_copy_only=False)[row] for c in ("set_id", "n_shingles"))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (region[keep], set_id, n, at[keep])], ["region", "set_id", "n", "place"])
 
-    rows = found.select("set_id", "n_shingles", "n_index", "rare")
-    met = rows.mapInArrow(members, "region long, set_id long, n long, place long, small boolean, reach long").distinct()
-    return _within_reach(_within_reach(store(met, "shingle-regions")))
+    rows = found.select("doc_id", "set_id", "n_shingles", "rare").mapInArrow(members, "region long, set_id long, n long, place long")
+    # Dealt by region once, which serves all steps up to the last.
+    met = _within_reach(_within_reach(rows.repartition("region").distinct()))
+    return _without_equal_regions(met).withColumn("small", F.expr("place <= n - (8 * n + 8) div 9"))
 
 
 def _within_reach(met: DataFrame) -> DataFrame:
@@ -190,22 +198,45 @@ def _within_reach(met: DataFrame) -> DataFrame:
     with that many shingles from there on can only link with sets up to a
     certain size, its reach.
     """
-    reach = met.groupBy("region").agg(F.max("reach").alias("_reach"), F.min("set_id").alias("_a"), F.max("set_id").alias("_b"))
-    return met.join(reach.filter("_a != _b").select("region", "_reach"), "region").filter("n <= _reach").drop("_reach")
+    region = W.partitionBy("region")
+    reach = F.max(F.expr("9 * (n - place) div 4 - n")).over(region)
+    others = F.min("set_id").over(region) != F.max("set_id").over(region)
+    return met.select("*", reach.alias("_reach"), others.alias("_others")).filter("_others and n <= _reach").drop("_reach", "_others")
+
+
+def _without_equal_regions(met: DataFrame) -> DataFrame:
+    """The regions, those with the same members taken as one, around the rarest of their shingles.
+
+    The rarest shingle that two sets share is also the rarest of all regions with the same members as its own, so
+    nothing that holds for the two there is lost.
+    """
+    named = met.withColumn("region", F.bit_xor("set_id").over(W.partitionBy("region")))
+    return named.groupBy("region", "set_id", "n").agg(F.min("place").alias("place"))
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each bit of a short table, whether an odd number of shingles falls on it."""
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    """For each bit of a table, whether an odd number of shingles falls on it.
+
+    The table has a bit for each shingle at least, or it would be full for long texts and tell nothing.
+    """
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def sketches_allow_link() -> Column:
-    """Whether sets x and y can link by their sketches, which differ in at most as many bits as the sets in shingles.
+    """Whether sets x and y, of sizes that allow a link, can link by their sketches.
 
-    Sets that link differ in at most a ninth of the sum of their sizes.
+    Sketches differ in at most as many bits as the sets in shingles, and sets that link differ in at most a ninth of
+    the sum of their sizes. Of such sets one may have a sketch twice as long, whose halves are then laid on each other.
     """
-    differing = sum(F.bit_count(F.get("sketch_x", F.lit(i)).bitwiseXOR(F.get("sketch_y", F.lit(i)))) for i in range(SKETCH))
+    differ = lambda a, b: a.bitwiseXOR(b)
+    length = F.least(F.size("sketch_x"), F.size("sketch_y"))
+    x, y = (
+        F.when(F.size(c) > length, F.zip_with(F.slice(c, F.lit(1), length), F.slice(c, length + 1, length), differ)).otherwise(F.col(c))
+        for c in ("sketch_x", "sketch_y")
+    )
+    differing = F.aggregate(F.zip_with(x, y, differ), F.lit(0), lambda total, bits: total + F.bit_count(bits))
     return 9 * differing <= F.col("n_x") + F.col("n_y")
 
 
@@ -328,7 +359,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     signed = store(signed_sets(texts, shingle_counts(texts)), "shingle-sets")
-    regions = store(shared_regions(signed).drop("reach"), "open-regions")
+    regions = store(shared_regions(signed), "open-regions")
     first = F.min_by(F.struct(F.col("n_shingles").alias("n"), "sketch", F.col("doc_id").alias("key")), "doc_id")
     met = signed.join(regions.select("set_id").distinct(), "set_id").groupBy("set_id").agg(first.alias("first"))
     sets = Sets(texts, store(met.select("set_id", "first.*"), "known-sets"))

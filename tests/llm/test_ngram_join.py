@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from conftest_llm import make_docs
 from riskatlas.llm import ngram_join
 from riskatlas.llm.components import components
@@ -92,3 +93,23 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 90, 90: 90}
+
+
+def test_near_copies_meet_in_one_region(spark):
+    """Made-up texts: two copies of one text, an edited one, and one of its own."""
+    text = [f"w{i}" for i in range(300)]
+    rows = [(1, text), (2, text), (3, [*text[:299], "x"]), (4, [f"v{i}" for i in range(300)])]
+    docs = make_docs(spark, [(i, " ".join(t), "s") for i, t in rows])
+    regions = ngram_join.shared_regions(ngram_join.signed_sets(docs, ngram_join.shingle_counts(docs))).collect()
+    assert len(regions) == 2 and len({r.region for r in regions}) == 1 and len({r.set_id for r in regions}) == 2
+
+
+def test_sketches_tell_long_texts_apart(spark):
+    """Sets of different sketch lengths: one without a few shingles may link, one that shares half may not."""
+    rng = np.random.default_rng(5)
+    long = np.unique(rng.integers(0, 1 << 63, 4200).astype(np.uint64))
+    other = np.concatenate([long[:2000], np.unique(rng.integers(0, 1 << 63, 2000).astype(np.uint64))])
+    row = lambda i, x, y: (i, len(x), len(y), ngram_join._sketch(x).tolist(), ngram_join._sketch(y).tolist())
+    pairs = [row(1, long, long[300:]), row(2, long[300:], long), row(3, long, long), row(4, long, other), row(5, other, long[:4000])]
+    df = spark.createDataFrame(pairs, "id int, n_x long, n_y long, sketch_x array<long>, sketch_y array<long>")
+    assert {r.id for r in df.filter(ngram_join.sketches_allow_link()).collect()} == {1, 2, 3}
